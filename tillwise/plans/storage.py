@@ -1,0 +1,56 @@
+"""Where jobs keep their tables and checkpoints.
+
+Outputs go under ``spark.tillwise.warehouse`` when set, else under the session's
+``spark.sql.warehouse.dir``; both are expected to be shared storage on a cluster.
+Checkpoints use the cluster's ``spark.checkpoint.dir``; only when that is unset
+does a job set one of its own, inside the warehouse.
+"""
+
+from __future__ import annotations
+
+import posixpath
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def warehouse_dir(spark: SparkSession) -> str:
+    explicit = spark.conf.get("spark.tillwise.warehouse", None)
+    if explicit:
+        return explicit.rstrip("/")
+    return posixpath.join(spark.conf.get("spark.sql.warehouse.dir").rstrip("/"), "tillwise")
+
+
+def table_location(spark: SparkSession, name: str) -> str:
+    return posixpath.join(warehouse_dir(spark), name)
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    target = configured or posixpath.join(warehouse_dir(spark), "_checkpoints")
+    sc.setCheckpointDir(target)
+    return sc.getCheckpointDir() or target
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Reliable checkpoint: computes ``df`` once and cuts its lineage (survives lost executors)."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def write_table(df: DataFrame, name: str, partition_by: tuple[str, ...] = (),
+                fmt: str = "parquet", **options: str) -> DataFrame:
+    """Overwrite table ``name`` in the warehouse and return a scan of what was written."""
+    spark = df.sparkSession
+    path = table_location(spark, name)
+    writer = df.write.mode("overwrite").format(fmt).options(**options)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(path)
+    reader = spark.read.format(fmt).options(**options)
+    if fmt != "parquet":
+        reader = reader.schema(df.schema)
+    return reader.load(path).select(*df.columns)
