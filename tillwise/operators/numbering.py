@@ -25,15 +25,11 @@ def number_rows(df: DataFrame, order: list[Column], name: str,
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tagged = (
-        df.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
-        .withColumn(_PID, F.spark_partition_id())
-        .withColumn(_MID, F.monotonically_increasing_id())
-    )
+    ranged = df.repartitionByRange(n, *order).withColumn(_PID, F.spark_partition_id())
+    tagged = ranged.sortWithinPartitions(*order).withColumn(_MID, F.monotonically_increasing_id())
     before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        tagged.groupBy(_PID).agg(F.count(F.lit(1)).alias(_N))
+        ranged.groupBy(_PID).agg(F.count(F.lit(1)).alias(_N))
         .withColumn(_OFF, F.coalesce(F.sum(_N).over(before), F.lit(0)))
         .drop(_N)
     )

@@ -112,6 +112,11 @@ def availability_gaps(workable: DataFrame, demand: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ shift patterns
 
+def bit(pos: Column) -> Column:
+    """A long with only bit ``pos`` set."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), pos)
+
+
 def shift_patterns(spark, config: StaffingConfig = STAFFING) -> DataFrame:
     """Every legal one-day shift shape as (first_slot, last_slot, break_slot, worked_slots, mask).
 
@@ -132,9 +137,8 @@ def shift_patterns(spark, config: StaffingConfig = STAFFING) -> DataFrame:
     worked = (span - F.when(F.col("break_slot").isNotNull(), 1).otherwise(0)).cast("int")
     longest = F.when(F.col("break_slot").isNull(), span).otherwise(
         F.greatest(F.col("break_slot") - F.col("first_slot"), F.col("last_slot") - F.col("break_slot")))
-    full = F.shiftleft(F.lit(1).cast("long"), F.col("last_slot") + 1) - F.shiftleft(F.lit(1).cast("long"), F.col("first_slot"))
-    mask = full - F.when(F.col("break_slot").isNotNull(),
-                         F.shiftleft(F.lit(1).cast("long"), F.col("break_slot"))).otherwise(0)
+    full = bit(F.col("last_slot") + 1) - bit(F.col("first_slot"))
+    mask = full - F.when(F.col("break_slot").isNotNull(), bit(F.col("break_slot"))).otherwise(0)
     return (
         shapes.withColumn("worked_slots", worked)
         .where((F.col("worked_slots") >= config.min_worked) & (longest <= config.max_run))
@@ -145,7 +149,7 @@ def shift_patterns(spark, config: StaffingConfig = STAFFING) -> DataFrame:
 def free_masks(workable: DataFrame) -> DataFrame:
     """(site_id, staff_id, date, free): bit p set when the person may work position p."""
     return workable.groupBy("site_id", "staff_id", "date").agg(
-        F.bit_or(F.shiftleft(F.lit(1).cast("long"), F.col("slot_pos"))).alias("free"))
+        F.bit_or(bit(F.col("slot_pos"))).alias("free"))
 
 
 def shift_candidates(workable: DataFrame, staff: DataFrame, patterns: DataFrame,
