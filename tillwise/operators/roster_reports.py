@@ -182,3 +182,37 @@ def labour_rule_violations(schedule: DataFrame, workable: DataFrame, staff: Data
     c8 = day.where(F.col("n") < config.min_worked).select("site_id", "staff_id", "date").withColumn("rule", F.lit("C8"))
     return reduce(DataFrame.unionByName, [c2, c3, c4, c7, c8])
 
+
+
+def roster_grid(schedule: DataFrame, staff: DataFrame, leave: DataFrame,
+                config: StaffingConfig = STAFFING) -> DataFrame:
+    """Person x horizon date grid: LEAVE, else the day's blocks ('17:00-20:00, 20:30-00:30'), else OFF.
+
+    One column per ISO date, then total_hours (leave days hide their worked
+    hours) and leave_days within the horizon. The date list is fixed by the
+    horizon, so the pivot needs no extra pass to find its values.
+    """
+    dates = [config.horizon_start + dt.timedelta(days=d) for d in range(config.horizon_days)]
+    blocks = shift_blocks(schedule, staff)
+    text = (blocks.withColumn("txt", F.concat_ws("-", "block_start", "block_end"))
+            .groupBy("staff_id", "date")
+            .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("start_slot", "txt"))),
+                                          lambda s: s["txt"]), ", ").alias("blocks")))
+    worked = schedule.groupBy("staff_id", "date").agg(F.count(F.lit(1)).alias("slots"))
+    off = leave.select("staff_id", F.col("leave_date").alias("date")).distinct().withColumn("on_leave", F.lit(True))
+    cells = (
+        staff.select("site_id", "staff_id", "staff_name", "role")
+        .withColumn("date", F.explode(F.array(*[F.lit(d) for d in dates])))
+        .join(text, ["staff_id", "date"], "left").join(worked, ["staff_id", "date"], "left")
+        .join(off, ["staff_id", "date"], "left")
+        .withColumn("cell", F.when(F.col("on_leave"), "LEAVE").when(F.col("blocks").isNotNull(), F.col("blocks"))
+                    .otherwise("OFF"))
+        .withColumn("day", F.date_format("date", "yyyy-MM-dd"))
+    )
+    grid = cells.groupBy("site_id", "staff_id", "staff_name", "role").pivot(
+        "day", [d.isoformat() for d in dates]).agg(F.first("cell"))
+    totals = cells.groupBy("staff_id").agg(
+        (F.sum(F.when(F.col("on_leave").isNull(), F.coalesce("slots", F.lit(0))).otherwise(0))
+         * F.lit(config.slot_hours)).cast("double").alias("total_hours"),
+        F.count_if(F.col("on_leave").isNotNull()).cast("long").alias("leave_days"))
+    return grid.join(totals, "staff_id")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillwise.operators import demand, items, sales
 from tillwise.operators.joins import broadcast_if_small
 from tillwise.plans import marts
-from tillwise.plans.storage import table_location
+from tillwise.sources.storage import table_location
 from tillwise.sources import raw_store
 from tillwise.sources.tables import read_table, table_path
 

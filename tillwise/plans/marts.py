@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillwise.operators import demand, items, staging
 from tillwise.operators.joins import broadcast_if_small
-from tillwise.plans.storage import materialize, write_table
+from tillwise.sources.storage import materialize, write_table
 from tillwise.sources.tables import read_table
 
 _SALES_COLUMNS = ("site_id", "date", "bill_number", "item_desc", "transaction_time",

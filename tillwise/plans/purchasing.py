@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise.operators import purchasing
 from tillwise.operators.joins import broadcast_if_small
 from tillwise.plans.marts import ingredient_demand, item_dimension
-from tillwise.plans.storage import table_location
+from tillwise.sources.storage import table_location
 from tillwise.sources.tables import read_table
 
 
