@@ -8,6 +8,7 @@ does a job set one of its own, inside the warehouse.
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,12 @@ def table_location(spark: SparkSession, name: str) -> str:
     return posixpath.join(warehouse_dir(spark), name)
 
 
+def source_scoped_location(spark: SparkSession, name: str, source: str) -> str:
+    """Location of a job's state that must not be shared between different source folders."""
+    tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+    return posixpath.join(warehouse_dir(spark), name, tag)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
