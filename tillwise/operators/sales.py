@@ -29,8 +29,8 @@ def money_sum(col: str) -> Column:
 
 
 def money_mean(col: str) -> Column:
-    """Exact mean of the non-NULL values of a money column."""
-    return F.sum(F.col(col).cast(MONEY)) / F.count(col)
+    """Mean of the non-NULL values of a money column: exact decimal sum over the count."""
+    return F.sum(F.col(col).cast(MONEY)).cast("double") / F.count(col)
 
 
 def as_double(c: Column) -> Column:
@@ -65,7 +65,7 @@ def sales_overview(staged: DataFrame) -> DataFrame:
         F.count_distinct("item_desc").alias("items"),
         F.min("date").alias("first_date"), F.max("date").alias("last_date"),
         round_half_up(money_sum("total"), 2).alias("revenue"),
-        round_half_up(money_mean("total"), 2).alias("mean_line_value"),
+        round_half_up(F.sum(F.col("total").cast(MONEY)) / F.count("total"), 2).alias("mean_line_value"),
     )
 
 
@@ -129,7 +129,7 @@ def sales_kpis(staged: DataFrame, by: tuple[str, ...] = ("site_id",)) -> DataFra
     )
     return agg.select(
         *by, as_double(F.coalesce(F.col("rev"), F.lit(0))).alias("revenue"), "bills",
-        as_double(F.coalesce(F.try_divide(F.col("rev"), F.col("bills")), F.lit(0))).alias("revenue_per_bill"),
+        F.coalesce(F.try_divide(as_double(F.col("rev")), F.col("bills")), F.lit(0.0)).alias("revenue_per_bill"),
         "active_days",
     )
 
@@ -227,7 +227,7 @@ def category_share(staged: DataFrame, by: tuple[str, ...] = ("site_id",)) -> Dat
     per = category_revenue(staged, by)
     return per.select(
         *by, "category", as_double(F.col("rev")).alias("revenue"),
-        as_double(F.try_divide(F.col("rev") * 100, F.col("site_rev"))).alias("share_pct"),
+        F.try_divide(as_double(F.col("rev") * 100), as_double(F.col("site_rev"))).alias("share_pct"),
     )
 
 
@@ -260,7 +260,7 @@ def headline_insights(staged: DataFrame, by: tuple[str, ...] = ("site_id",)) ->
                        F.col("rev").alias("v"), F.col("site_rev").alias("t"))).alias("b"))
     top_cat = top_cat.select(
         *by, F.col("b.c").alias("top_category"),
-        as_double(F.try_divide(F.col("b.v") * 100, F.col("b.t"))).alias("top_category_share_pct"),
+        F.try_divide(as_double(F.col("b.v") * 100), as_double(F.col("b.t"))).alias("top_category_share_pct"),
         F.col("b.t").alias("site_rev"))
 
     visits = (with_calendar(staged.where(F.col("time_s").isNotNull()))
@@ -285,7 +285,7 @@ def headline_insights(staged: DataFrame, by: tuple[str, ...] = ("site_id",)) ->
         .join(top2, list(by), "left")
         .select(*by, "top_category", "top_category_share_pct", "peak_hour", "busiest_day_of_week",
                 "top_items",
-                as_double(F.try_divide(F.col("top_rev") * 100, F.col("site_rev")))
+                F.try_divide(as_double(F.col("top_rev") * 100), as_double(F.col("site_rev")))
                 .alias("top_items_share_pct"))
     )
 
@@ -296,7 +296,7 @@ def promo_sales(staged: DataFrame, patterns=DEFAULT_PROMO_PATTERNS) -> DataFrame
     return (
         hits.groupBy(F.col("item_desc").alias("item_name"), "category")
         .agg(F.count(F.lit(1)).alias("lines"),
-             as_double(F.avg(F.col("quantity").cast(T.DecimalType(18, 0)))).alias("avg_quantity"),
+             F.avg("quantity").alias("avg_quantity"),
              as_double(money_mean("rate")).alias("avg_rate"),
              as_double(money_mean("discount")).alias("avg_discount"),
              as_double(money_sum("total")).alias("revenue"))
