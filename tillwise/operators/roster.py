@@ -3,10 +3,12 @@
 Coverage links people within a day; hour limits link days within a person. The
 heuristic advances every site and date at once:
 
-1. **Cover.** Each round, every (site, date) with unmet demand picks one shift
-   among people not yet working that day, by newly covered slots per unit of
-   wage (people still below their floor count at half their rate, since those
-   hours are paid anyway). A running sum per person drops picks that would pass
+1. **Cover.** Each round, every (site, date) with unmet demand picks one move:
+   a shift for someone not yet working that day, or a longer legal shape that
+   contains someone's current shift. Moves are scored by newly covered slots
+   per unit of added wage (people still below their floor count at half their
+   rate, since those hours are paid anyway); ties prefer shifts without a break
+   and fewer added hours. A running sum per person drops picks that would pass
    the hour cap; they compete again next round. Rounds stop when nothing is
    picked.
 2. **Top up.** People below their leave-adjusted floor get one more shift per
@@ -67,38 +69,54 @@ def _limits(shifts: DataFrame, limits: DataFrame, config: StaffingConfig) -> Dat
 
 
 def _within_cap(picks: DataFrame, order: list[Column], config: StaffingConfig) -> DataFrame:
-    """Keep picks whose running hours per person stay within the cap.
+    """Keep picks whose running added hours per person stay within the cap.
 
     The window holds one person's picks of one round (at most one per date).
     """
     w = Window.partitionBy("staff_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return (picks.withColumn("run_hours", F.col("used") + F.sum(F.col("worked_slots") * config.slot_hours).over(w))
+    return (picks.withColumn("run_hours", F.col("used") + F.sum("add_hours").over(w))
             .where(F.col("run_hours") <= F.col("cap_hours") + config.tolerance))
 
 
 def _cover_round(candidates: DataFrame, shifts: DataFrame, demand: DataFrame,
                  limits: DataFrame, config: StaffingConfig) -> DataFrame:
+    """One pick per (site, date): a new shift for someone free that day, or a longer
+    legal shape that contains someone's current shift. Returns the new shift rows."""
     need = unmet_masks(demand, shifts, config)
     state = _limits(shifts, limits, config)
-    busy = shifts.select("staff_id", "date")
+    current = shifts.select("staff_id", "date", F.col("mask").alias("cur_mask"),
+                            F.col("worked_slots").alias("cur_worked"))
+    cur = F.coalesce(F.col("cur_mask"), F.lit(0).cast("long"))
+    add_hours = (F.col("worked_slots") - F.coalesce("cur_worked", F.lit(0))) * config.slot_hours
     scored = (
         candidates.join(need, ["site_id", "date"])
-        .join(busy, ["staff_id", "date"], "left_anti")
-        .join(state.select("staff_id", "used", "cap_hours", "rate_eff"), "staff_id")
-        .where(F.col("used") + F.col("worked_slots") * config.slot_hours <= F.col("cap_hours") + config.tolerance)
-        .withColumn("covered", F.bit_count(F.col("mask").bitwiseAND(F.col("need"))))
+        .join(current, ["staff_id", "date"], "left")
+        .where(F.col("cur_mask").isNull()
+               | ((F.col("mask").bitwiseAND(cur) == cur) & (F.col("mask") != cur)))
+        .withColumn("covered", F.bit_count(F.col("mask").bitwiseAND(F.col("need")).bitwiseAND(F.bitwise_not(cur))))
         .where(F.col("covered") > 0)
-        .withColumn("value", F.col("covered") / (F.col("worked_slots") * F.col("rate_eff")))
+        .withColumn("add_hours", add_hours)
+        .join(state.select("staff_id", "used", "cap_hours", "rate_eff"), "staff_id")
+        .where(F.col("used") + F.col("add_hours") <= F.col("cap_hours") + config.tolerance)
+        .withColumn("value", F.col("covered") / (F.col("add_hours") * 2 * F.col("rate_eff")))
     )
     best = scored.groupBy("site_id", "date").agg(F.max(F.struct(
-        "value", "covered", F.col("staff_id"), (-F.col("first_slot")).alias("nf"),
-        (-F.col("last_slot")).alias("nl"), F.col("break_slot"), F.col("worked_slots"), F.col("mask"),
-        F.col("used"), F.col("cap_hours"))).alias("b"))
-    picks = best.select("site_id", "date", "b.*").withColumn("first_slot", -F.col("nf")).withColumn(
-        "last_slot", -F.col("nl"))
+        "value", "covered", F.col("break_slot").isNull().alias("whole"),
+        (-F.col("add_hours")).alias("lean"), F.col("staff_id"),
+        (-F.col("first_slot")).alias("nf"), (-F.col("last_slot")).alias("nl"), F.col("break_slot"),
+        F.col("worked_slots"), F.col("mask"), F.col("used"), F.col("cap_hours"),
+        F.col("add_hours"))).alias("b"))
+    picks = (best.select("site_id", "date", "b.*")
+             .withColumn("first_slot", -F.col("nf")).withColumn("last_slot", -F.col("nl")))
     return _within_cap(picks, [F.col("value").desc(), F.col("date")], config).select(*_SHIFT_COLS)
 
 
+def _apply(shifts: DataFrame, picks: DataFrame) -> DataFrame:
+    """Replace or add each picked person-day shift."""
+    kept = shifts.join(picks.select("staff_id", "date"), ["staff_id", "date"], "left_anti")
+    return kept.unionByName(picks)
+
+
 def _topup_round(candidates: DataFrame, shifts: DataFrame, demand: DataFrame,
                  limits: DataFrame, config: StaffingConfig) -> DataFrame:
     need = unmet_masks(demand, shifts, config)
@@ -136,7 +154,7 @@ def assign_roster(candidates: DataFrame, demand: DataFrame, limits: DataFrame,
             picks = materialize(step(cands, shifts, demand, limits, config))
             if picks.limit(1).count() == 0:
                 break
-            shifts = materialize(shifts.unionByName(picks))
+            shifts = materialize(_apply(shifts, picks))
     return shifts
 
 
@@ -156,7 +174,7 @@ def coverage_shortfall(candidates: DataFrame, demand: DataFrame, staff: DataFram
         picks = materialize(_cover_round(cands, shifts, demand, limits, config))
         if picks.limit(1).count() == 0:
             break
-        shifts = materialize(shifts.unionByName(picks))
+        shifts = materialize(_apply(shifts, picks))
     assigned = (expand_schedule(shifts, config).groupBy("site_id", "date", "slot_pos")
                 .agg(F.count(F.lit(1)).alias("assigned")))
     return (demand.join(assigned, ["site_id", "date", "slot_pos"], "left")
