@@ -9,12 +9,25 @@ from pyspark.sql import functions as F
 
 # Unicode white space at either end; Spark's trim() only removes spaces.
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
+# The Unicode White_Space characters, the same set (?U)\s matches.
+WHITE_SPACE = ("\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006"
+               "\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
+
+
+def _is_space(ch: Column) -> Column:
+    """True when a one-character string is white space (or empty)."""
+    return F.instr(F.lit(WHITE_SPACE), ch) > 0
 
 
 def clean_text(col: Column | str) -> Column:
-    """Trim Unicode white space at both ends and upper-case; NULL stays NULL."""
+    """Trim Unicode white space at both ends and upper-case; NULL stays NULL.
+
+    Most values have no white space at either end; only those go through the
+    regular expression.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.upper(F.regexp_replace(c, _EDGE_SPACE, ""))
+    edged = _is_space(F.substring(c, 1, 1)) | _is_space(F.substring(c, -1, 1))
+    return F.upper(F.when(edged, F.regexp_replace(c, _EDGE_SPACE, "")).otherwise(c))
 
 
 def like_any(col: Column | str, patterns: list[str] | tuple[str, ...]) -> Column:

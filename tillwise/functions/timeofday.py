@@ -38,7 +38,29 @@ def parse_time(text: Column | str) -> Column:
     m = F.regexp_extract(t, _TIME_PATTERN, 2).try_cast("int")
     s = F.coalesce(F.regexp_extract(t, _TIME_PATTERN, 3).try_cast("int"), F.lit(0))
     valid = hit & (h <= 23) & (m <= 59) & (s <= 59)
-    return F.when(valid, h * 3600 + m * 60 + s).cast("int")
+    lenient = F.when(valid, h * 3600 + m * 60 + s)
+    # Fast path for the usual exact HH:MM:SS text: fixed positions, no regular expression.
+    exact = (F.length(t) == 8) & (F.substring(t, 3, 1) == ":") & (F.substring(t, 6, 1) == ":")
+    for i in (1, 2, 4, 5, 7, 8):
+        exact = exact & F.substring(t, i, 1).between("0", "9")
+    fh, fm, fs = (F.substring(t, i, 2).try_cast("int") for i in (1, 4, 7))
+    fast = F.when((fh <= 23) & (fm <= 59) & (fs <= 59), fh * 3600 + fm * 60 + fs)
+    return F.when(exact, fast).otherwise(lenient).cast("int")
+
+
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` (a function of one Column).
+
+    Catalyst inlines a derived column into every expression that uses it, so an
+    expensive value used several times is recomputed each time; a lambda
+    argument is bound once.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def operating_slot(seconds: Column) -> Column:
+    """The half-hour slot start of a time inside the operating window, else NULL."""
+    return let(seconds, lambda t: F.when(in_operating_hours(t), slot_floor(t)))
 
 
 def time_failed(text: Column | str, seconds: Column) -> Column:

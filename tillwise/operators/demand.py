@@ -15,7 +15,7 @@ from tillwise.config import DEMAND, DemandConfig
 from tillwise.functions.numeric import exact_mean, round_half_up
 from tillwise.functions.quantile import interpolated_quantile, sorted_values
 from tillwise.functions.timeofday import (
-    day_of_week, format_hms, in_operating_hours, slot_floor,
+    day_of_week, format_hms, in_operating_hours, operating_slot,
 )
 
 
@@ -27,8 +27,8 @@ def lines_in_operating_hours(staged: DataFrame) -> DataFrame:
 def bills_per_slot(staged: DataFrame) -> DataFrame:
     """(site_id, date, slot_s, bills): distinct bills per dated half-hour slot."""
     return (
-        lines_in_operating_hours(staged)
-        .select("site_id", "date", slot_floor(F.col("time_s")).alias("slot_s"), "bill_number")
+        staged.select("site_id", "date", operating_slot(F.col("time_s")).alias("slot_s"), "bill_number")
+        .where(F.col("slot_s").isNotNull())
         .groupBy("site_id", "date", "slot_s")
         .agg(F.count_distinct("bill_number").alias("bills"))
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillwise.operators import demand, items, staging
 from tillwise.operators.joins import broadcast_if_small
 from tillwise.sources.storage import materialize, write_table
-from tillwise.sources.tables import read_table
+from tillwise.sources.tables import read_table, spread
 
 _SALES_COLUMNS = ("site_id", "date", "bill_number", "item_desc", "transaction_time",
                   "quantity", "rate", "tax", "discount", "total", "category")
@@ -21,7 +21,7 @@ _SALES_COLUMNS = ("site_id", "date", "bill_number", "item_desc", "transaction_ti
 
 def staged(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cleaned sales lines with parsed times, straight from the source table."""
-    return staging.staged_lines(read_table(spark, base_dir, "pos_lines", _SALES_COLUMNS))
+    return staging.staged_lines(spread(read_table(spark, base_dir, "pos_lines", _SALES_COLUMNS)))
 
 
 def item_dimension(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -43,3 +43,14 @@ def read_table(spark: SparkSession, base_dir: str, name: str,
         check_schema(spark.read.parquet(path).schema, declared, name)
     df = spark.read.schema(declared).parquet(path)
     return df.select(*columns) if columns else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer partitions than the cluster has cores.
+
+    A table stored as a few large row groups scans in a few tasks, leaving the
+    per-row parsing that follows on a few cores. Then one shuffle spreads it; a
+    table already split into enough partitions is returned unchanged.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
