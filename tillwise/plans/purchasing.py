@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise.operators import purchasing
 from tillwise.operators.joins import broadcast_if_small
 from tillwise.plans.marts import ingredient_demand, item_dimension
+from tillwise.sources.plan_files import write_plan
 from tillwise.sources.storage import table_location
 from tillwise.sources.tables import read_table
 
@@ -29,7 +30,7 @@ def purchase_order(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write each site's order as CSV with a header (one folder per site) and return it."""
     order = order_lines(spark, base_dir).cache()
     path = table_location(spark, "purchase_order")
-    order.write.mode("overwrite").partitionBy("site_id").option("header", True).csv(path)
+    write_plan(order, "order", path)
     return order
 
 
