@@ -48,19 +48,13 @@ def parse_time(text: Column | str) -> Column:
     return F.when(exact, fast).otherwise(lenient).cast("int")
 
 
-def let(value: Column, body) -> Column:
-    """Evaluate ``value`` once and pass it to ``body`` (a function of one Column).
+def operating_slot(seconds: Column) -> Column:
+    """The half-hour slot start of a time inside the operating window, else NULL.
 
-    Catalyst inlines a derived column into every expression that uses it, so an
-    expensive value used several times is recomputed each time; a lambda
-    argument is bound once.
+    ``seconds`` appears several times; within one projection whole-stage codegen
+    evaluates the repeated subexpression once.
     """
-    return F.element_at(F.transform(F.array(value), body), 1)
-
-
-def operating_slot(seconds: Column) -> Column:
-    """The half-hour slot start of a time inside the operating window, else NULL."""
-    return let(seconds, lambda t: F.when(in_operating_hours(t), slot_floor(t)))
+    return F.when(in_operating_hours(seconds), slot_floor(seconds))
 
 
 def time_failed(text: Column | str, seconds: Column) -> Column:

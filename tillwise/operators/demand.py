@@ -25,12 +25,19 @@ def lines_in_operating_hours(staged: DataFrame) -> DataFrame:
 
 
 def bills_per_slot(staged: DataFrame) -> DataFrame:
-    """(site_id, date, slot_s, bills): distinct bills per dated half-hour slot."""
+    """(site_id, date, slot_s, bills): distinct bills per dated half-hour slot.
+
+    Lines without a slot (missing, failed or out-of-hours times) fall into one
+    NULL-slot group per site and date that counts no bills and is dropped after
+    the aggregate. Filtering on the slot before it would be pushed below the
+    projection and parse every clock time twice.
+    """
+    slotted = staged.select("site_id", "date", operating_slot(F.col("time_s")).alias("slot_s"),
+                            "bill_number")
     return (
-        staged.select("site_id", "date", operating_slot(F.col("time_s")).alias("slot_s"), "bill_number")
-        .where(F.col("slot_s").isNotNull())
-        .groupBy("site_id", "date", "slot_s")
-        .agg(F.count_distinct("bill_number").alias("bills"))
+        slotted.groupBy("site_id", "date", "slot_s")
+        .agg(F.count_distinct(F.when(F.col("slot_s").isNotNull(), F.col("bill_number"))).alias("bills"))
+        .where(F.col("bills") > 0)
     )
 
 

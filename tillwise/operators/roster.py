@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from tillwise.config import STAFFING, StaffingConfig
 from tillwise.functions.timeofday import format_hms, slot_start_seconds
+from tillwise.operators.joins import BROADCAST_MAX_ROWS
 from tillwise.operators.staffing import bit
 from tillwise.sources.storage import materialize
 
@@ -60,12 +61,22 @@ def hours_used(shifts: DataFrame, config: StaffingConfig = STAFFING) -> DataFram
         (F.sum("worked_slots") * F.lit(config.slot_hours)).alias("used"))
 
 
-def _limits(shifts: DataFrame, limits: DataFrame, config: StaffingConfig) -> DataFrame:
-    """Per person: floor, cap, hours used so far and an effective rate for scoring."""
-    return (limits.join(hours_used(shifts, config), "staff_id", "left")
-            .withColumn("used", F.coalesce("used", F.lit(0.0)))
-            .withColumn("rate_eff", F.coalesce("hourly_rate", F.lit(_NO_RATE))
-                        * F.when(F.col("used") < F.col("floor_hours"), 0.5).otherwise(1.0)))
+def _limits(shifts: DataFrame, limits: DataFrame, config: StaffingConfig,
+            small: bool = False) -> DataFrame:
+    """Per person: floor, cap, hours used so far and an effective rate for scoring.
+
+    One row per row of ``limits``; ``small`` says ``limits`` passed the broadcast
+    size check, so the result is broadcast to the candidate side of each round.
+    """
+    state = (limits.join(hours_used(shifts, config), "staff_id", "left")
+             .withColumn("used", F.coalesce("used", F.lit(0.0)))
+             .withColumn("rate_eff", F.coalesce("hourly_rate", F.lit(_NO_RATE))
+                         * F.when(F.col("used") < F.col("floor_hours"), 0.5).otherwise(1.0)))
+    return F.broadcast(state) if small else state
+
+
+def _people_fit_broadcast(limits: DataFrame) -> bool:
+    return limits.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS
 
 
 def _within_cap(picks: DataFrame, order: list[Column], config: StaffingConfig) -> DataFrame:
@@ -79,11 +90,11 @@ def _within_cap(picks: DataFrame, order: list[Column], config: StaffingConfig) -
 
 
 def _cover_round(candidates: DataFrame, shifts: DataFrame, demand: DataFrame,
-                 limits: DataFrame, config: StaffingConfig) -> DataFrame:
+                 limits: DataFrame, config: StaffingConfig, small: bool = False) -> DataFrame:
     """One pick per (site, date): a new shift for someone free that day, or a longer
     legal shape that contains someone's current shift. Returns the new shift rows."""
     need = unmet_masks(demand, shifts, config)
-    state = _limits(shifts, limits, config)
+    state = _limits(shifts, limits, config, small)
     current = shifts.select("staff_id", "date", F.col("mask").alias("cur_mask"),
                             F.col("worked_slots").alias("cur_worked"))
     cur = F.coalesce(F.col("cur_mask"), F.lit(0).cast("long"))
@@ -118,9 +129,9 @@ def _apply(shifts: DataFrame, picks: DataFrame) -> DataFrame:
 
 
 def _topup_round(candidates: DataFrame, shifts: DataFrame, demand: DataFrame,
-                 limits: DataFrame, config: StaffingConfig) -> DataFrame:
+                 limits: DataFrame, config: StaffingConfig, small: bool = False) -> DataFrame:
     need = unmet_masks(demand, shifts, config)
-    state = _limits(shifts, limits, config).where(
+    state = _limits(shifts, limits, config, small).where(
         F.col("used") < F.col("floor_hours") - config.tolerance)
     busy = shifts.select("staff_id", "date")
     deficit = F.col("floor_hours") - F.col("used")
@@ -149,9 +160,10 @@ def assign_roster(candidates: DataFrame, demand: DataFrame, limits: DataFrame,
     spark = candidates.sparkSession
     cands = materialize(candidates.select(*_SHIFT_COLS))
     shifts = materialize(spark.createDataFrame([], cands.schema))
+    small = _people_fit_broadcast(limits)
     for step in (_cover_round, _topup_round):
         for _ in range(config.max_rounds):
-            picks = materialize(step(cands, shifts, demand, limits, config))
+            picks = materialize(step(cands, shifts, demand, limits, config, small))
             if picks.limit(1).count() == 0:
                 break
             shifts = materialize(_apply(shifts, picks))
@@ -170,8 +182,9 @@ def coverage_shortfall(candidates: DataFrame, demand: DataFrame, staff: DataFram
         {"floor_hours": F.lit(0.0), "cap_hours": F.lit(1.0e9)})
     cands = materialize(candidates.select(*_SHIFT_COLS))
     shifts = materialize(spark.createDataFrame([], cands.schema))
+    small = _people_fit_broadcast(limits)
     for _ in range(config.max_rounds):
-        picks = materialize(_cover_round(cands, shifts, demand, limits, config))
+        picks = materialize(_cover_round(cands, shifts, demand, limits, config, small))
         if picks.limit(1).count() == 0:
             break
         shifts = materialize(_apply(shifts, picks))

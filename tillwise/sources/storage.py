@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import posixpath
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -43,9 +44,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint: computes ``df`` once and cuts its lineage (survives lost executors)."""
+    """Reliable checkpoint: computes ``df`` once and cuts its lineage (survives lost executors).
+
+    Writing a reliable checkpoint runs the plan again after the action that
+    triggers it, unless its rows are held; so they are persisted for the write
+    and released once the files are in the checkpoint folder.
+    """
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return held.checkpoint(eager=True)
+    finally:
+        held.unpersist()
 
 
 def write_table(df: DataFrame, name: str, partition_by: tuple[str, ...] = (),
