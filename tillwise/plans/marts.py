@@ -52,8 +52,13 @@ def build_transaction_fact(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def slot_demand(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Staff demand per site, weekday and slot (not written)."""
-    return demand.demand_by_slot(staged(spark, base_dir))
+    """Staff demand per site, weekday and slot, checkpointed (not written as a table).
+
+    It is small (sites x 7 x 31 rows) and read by several staffing jobs. Cutting
+    its lineage also keeps predicates that joins infer on its keys from being
+    pushed down to every sales line, where they would parse each clock time again.
+    """
+    return materialize(demand.demand_by_slot(staged(spark, base_dir)))
 
 
 def slot_demand_profile(spark: SparkSession, base_dir: str) -> DataFrame:
