@@ -175,10 +175,12 @@ def weekday_hour_heatmap(staged: DataFrame, by: tuple[str, ...] = ("site_id",),
     """Distinct bills per weekday and hour, one column per opening hour; all seven weekdays.
 
     Empty cells stay NULL. The weekday spine comes from exploding 0-6 per site, not a join.
+    Lines with no time or an hour outside ``hours`` are not filtered before the aggregate:
+    such a filter is pushed below the projection and parses every clock time a second
+    time, while the pivot below already keeps only the listed hours.
     """
     cells = (
-        with_calendar(staged.where(F.col("time_s").isNotNull()))
-        .where(F.col("hour").isin(list(hours)))
+        with_calendar(staged)
         .groupBy(*by, "day_of_week", "hour")
         .agg(F.count_distinct("bill_number").alias("bills"))
     )
