@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import lru_cache
 
 import numpy as np
@@ -22,9 +22,9 @@ MAX_KEPT_CHARS = 64
 
 
 class ChunkTable:
-    """ids of chunks as little-endian uint32 bytes; ``encode_many`` tokenizes unseen chunks."""
+    """Packed ids (little-endian uint32) of chunks; ``encode_many`` tokenizes unseen ones."""
 
-    def __init__(self, encode_many: Callable[[list[str]], list[list[int]]]):
+    def __init__(self, encode_many: Callable[[list[str]], Iterable[bytes]]):
         self.encode_many = encode_many
         self.known: dict[str, bytes] = {}
 
@@ -36,7 +36,7 @@ class ChunkTable:
         unseen = list({c for chunks in texts for c in chunks if c not in known})
         passing = {}
         for chunk, ids in zip(unseen, self.encode_many(unseen)):
-            (known if len(chunk) <= MAX_KEPT_CHARS else passing)[chunk] = np.array(ids, "<u4").tobytes()
+            (known if len(chunk) <= MAX_KEPT_CHARS else passing)[chunk] = ids
         if passing:
             look_up = lambda c: known[c] if c in known else passing[c]
         else:
@@ -44,6 +44,10 @@ class ChunkTable:
         return [b"".join(map(look_up, chunks)) for chunks in texts]
 
 
+def packed(ids: list[int]) -> bytes:
+    return np.array(ids, "<u4").tobytes()
+
+
 ODD_SPACING = re.compile(r" \s|\s ")
 BETWEEN_WORDS = re.compile(r"(?<=\S)(?= \S)")
 
@@ -57,18 +61,57 @@ def words_with_space(text: str) -> list[str]:
     return text.replace(" ", "\0 ").split("\0") if "\0" not in text else BETWEEN_WORDS.split(text)
 
 
-@lru_cache(maxsize=4)
-def byte_bpe(path: str) -> ChunkTable:
-    """A byte-level BPE file of the tokenizers library, applied without special tokens."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
-    from tokenizers import Tokenizer
+class ByteEncoder:
+    """A byte-level BPE file of the tokenizers library, applied without special tokens.
+
+    The library has a high cost per call, so unseen chunks go to it end to end. Each id
+    stands for a known number of bytes, which tells where a chunk's ids end. Marks after
+    a word are tokens of their own, so ``word,`` and ``word.`` share the ids of ``word``.
+    """
+
+    TOGETHER = 500
+    MARKS = ".,;:!?"
 
-    tokenizer = Tokenizer.from_file(path)
-    return ChunkTable(lambda chunks: [e.ids for e in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)])
+    def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(path)
+        size = self.tokenizer.get_vocab_size()
+        self.bytes_of = np.array([len(self.tokenizer.id_to_token(i) or "") for i in range(size)])
+        for number, token in self.tokenizer.get_added_tokens_decoder().items():
+            self.bytes_of[number] = len(token.content.encode())
+        self.stems = ChunkTable(self._encode_stems)
+        self.table = ChunkTable(self._encode_chunks)
+
+    def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
+        parts = []
+        for chunk in chunks:
+            stem = chunk.rstrip(self.MARKS)
+            parts.append([stem, chunk[len(stem):]] if stem != chunk and stem[-1:].isalnum() else [chunk])
+        return self.stems.encode(parts)
+
+    def _encode_stems(self, stems: list[str]) -> list[bytes]:
+        joins = [len(s) > 1 and s[0] == " " and not s[1].isspace() and not s[-1].isspace() for s in stems]
+        spaced = [s for s, j in zip(stems, joins) if j]
+        groups = [spaced[i:i + self.TOGETHER] for i in range(0, len(spaced), self.TOGETHER)]
+        encode = lambda texts: [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        found = []
+        for group, ids in zip(groups, encode(["".join(g) for g in groups])):
+            ends = np.searchsorted(np.cumsum(self.bytes_of[ids]), np.cumsum([len(s.encode()) for s in group])) + 1
+            data, edges = packed(ids), [0, *(4 * ends).tolist()]
+            found.extend(data[a:b] for a, b in zip(edges, edges[1:]))
+        found, others = iter(found), map(packed, encode([s for s, j in zip(stems, joins) if not j]))
+        return [next(found if j else others) for j in joins]
+
+
+@lru_cache(maxsize=4)
+def byte_bpe(path: str) -> ByteEncoder:
+    return ByteEncoder(path)
 
 
 def encode_byte_bpe(path: str, texts: list[str]) -> list[bytes]:
-    return byte_bpe(path).encode([words_with_space(t) for t in texts])
+    return byte_bpe(path).table.encode([words_with_space(t) for t in texts])
 
 
 MARK = "▁"
@@ -97,10 +140,10 @@ class PieceEncoder:
             np.frombuffer(ids, "<u4").tolist() == self.model.encode(probe)
             for probe, ids in zip(self.PROBES, self._by_words(list(self.PROBES))))
 
-    def _encode_chunks(self, chunks: list[str]) -> list[list[int]]:
+    def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
         # The library itself adds the first marker; a lone one it would drop.
         found = self.model.encode([c[1:] for c in chunks], num_threads=1) if chunks else []
-        return [self.mark if c == " " else ids for c, ids in zip(chunks, found)]
+        return [packed(self.mark if c == " " else ids) for c, ids in zip(chunks, found)]
 
     def _by_words(self, texts: list[str]) -> list[bytes]:
         marked = [" " + t.replace(MARK, " ") if t else "" for t in texts]
@@ -109,7 +152,7 @@ class PieceEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         if self.separable:
             return self._by_words(texts)
-        return [np.array(ids, "<u4").tobytes() for ids in self.model.encode(texts, num_threads=1)]
+        return [packed(ids) for ids in self.model.encode(texts, num_threads=1)]
 
 
 @lru_cache(maxsize=4)

@@ -16,8 +16,9 @@ import numpy as np
 LEAST_COUNT = 8
 STEP_DOWN = 4     # a pass takes pairs down to this part of the highest count
 LEAST_GAIN = 100  # stop when a pass shortens the shard by less than 1 / LEAST_GAIN
-SLOT_BITS = 20
+SLOT_BITS = 18
 FIRST_RULE = 1 << 30  # ids are below, nonterminals from here on
+APART = np.uint64(2**64 - 1)  # stands for neighbours of different documents
 
 
 @dataclass
@@ -26,24 +27,26 @@ class Grammar:
     lengths: np.ndarray  # uint32: ids each rule expands to
 
 
-def frequent_pairs(symbols: np.ndarray, joined: np.ndarray, below: int) -> tuple[np.ndarray, np.ndarray, int]:
-    """Positions where a frequent pair starts, a number for the pair at each, and the least count taken.
+def frequent_pairs(pairs: np.ndarray, below: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """Positions where a frequent pair starts, the pair's number at each, and the least count taken.
 
-    Pairs are counted in a table of slots; the pair seen last in a slot stands for it.
-    ``below`` is the least count of the pass before: this pass goes further down.
+    ``below`` is the least count of the pass before: this pass goes further down. Two
+    frequent pairs that share a slot of the look-up table wait for each other's pass.
     """
-    slots = (symbols[:-1] * np.uint32(0x9E3779B1) + symbols[1:] * np.uint32(0x85EBCA77)) >> np.uint32(32 - SLOT_BITS)
-    owner = np.zeros(1 << SLOT_BITS, np.int32)
-    usable = np.flatnonzero(joined)
-    slots = slots[usable]
-    owner[slots] = usable
-    mine = owner[slots]
-    same = (symbols[mine] == symbols[usable]) & (symbols[mine + 1] == symbols[usable + 1])
-    usable, slots = usable[same], slots[same]
-    counts = np.bincount(slots, minlength=1 << SLOT_BITS)
+    ordered = np.sort(pairs)
+    start = np.concatenate(([0], np.flatnonzero(ordered[1:] != ordered[:-1]) + 1))
+    counts = np.diff(np.append(start, len(ordered)))
+    counts[ordered[start] == APART] = 0
     least = max(LEAST_COUNT, min(int(counts.max(initial=0)), below) // STEP_DOWN)
-    taken = counts[slots] >= least
-    return usable[taken], slots[taken], least
+    frequent = ordered[start[counts >= least]]
+    slot = lambda keys: (keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)
+    number = np.zeros(1 << SLOT_BITS, np.int32)
+    number[slot(frequent)] = np.arange(1, len(frequent) + 1)
+    found = number[slot(pairs)]
+    at = np.flatnonzero(found)
+    which = found[at] - 1
+    same = frequent[which] == pairs[at]
+    return at[same], which[same], least
 
 
 def apart(at: np.ndarray) -> np.ndarray:
@@ -56,43 +59,42 @@ def apart(at: np.ndarray) -> np.ndarray:
 def compress(ids: np.ndarray, lengths: np.ndarray) -> tuple[Grammar, np.ndarray, np.ndarray]:
     """Compress documents given as ids end to end and their lengths: (grammar, symbols, symbols per document)."""
     symbols = ids.astype(np.uint32)
-    document = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
-    rules, expanded, made = [np.zeros((0, 2), np.uint32)], np.zeros(0, np.uint32), 0
-    least = len(ids)
+    last = np.zeros(len(symbols), bool)  # the last symbol of its document
+    filled = np.flatnonzero(lengths)
+    last[np.cumsum(lengths)[filled] - 1] = True
+    rules, expanded, made, least = [np.zeros((0, 2), np.uint32)], np.zeros(0, np.uint32), 0, len(ids)
     while len(symbols) > 1:
-        at, slots, least = frequent_pairs(symbols, document[:-1] == document[1:], least)
-        if len(at) * LEAST_GAIN < len(symbols) and least == LEAST_COUNT:
-            break
-        if not len(at):
-            continue
+        pairs = (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:]
+        pairs[last[:-1]] = APART
+        at, which, least = frequent_pairs(pairs, least)
+        if len(at) * LEAST_GAIN < len(symbols):
+            if least == LEAST_COUNT:
+                break
+            if not len(at):
+                continue
         chosen = apart(at)
-        at, slots = at[chosen], slots[chosen]
-        numbers = np.zeros(1 << SLOT_BITS, np.uint32)
-        numbers[slots] = 1
-        used = np.flatnonzero(numbers)
-        numbers[used] = np.arange(len(used), dtype=np.uint32)
+        at, which = at[chosen], which[chosen]
+        used, which = np.unique(which, return_inverse=True)
         pair = np.zeros((len(used), 2), np.uint32)
-        which = numbers[slots]
         pair[which, 0], pair[which, 1] = symbols[at], symbols[at + 1]
-        size = np.ones(pair.shape, np.uint32)
-        nested = pair >= FIRST_RULE
-        size[nested] = expanded[pair[nested] - FIRST_RULE]
         rules.append(pair)
-        expanded = np.concatenate((expanded, size.sum(1, dtype=np.uint32)))
+        expanded = np.concatenate((expanded, symbol_sizes(expanded, pair.reshape(-1)).reshape(-1, 2).sum(1, dtype=np.uint32)))
         symbols[at] = FIRST_RULE + made + which
+        last[at] = last[at + 1]
         made += len(used)
         kept = np.ones(len(symbols), bool)
         kept[at + 1] = False
-        symbols, document = symbols[kept], document[kept]
-    return (Grammar(np.concatenate(rules), expanded), symbols,
-            np.bincount(document, minlength=len(lengths)).astype(np.int64))
+        symbols, last = symbols[kept], last[kept]
+    counts = np.zeros(len(lengths), np.int64)
+    counts[filled] = np.diff(np.flatnonzero(last), prepend=-1)
+    return Grammar(np.concatenate(rules), expanded), symbols, counts
 
 
-def symbol_lengths(grammar: Grammar, symbols: np.ndarray) -> np.ndarray:
-    """How many ids each symbol stands for."""
+def symbol_sizes(expanded: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    """How many ids each symbol stands for, given that number for every rule."""
     size = np.ones(len(symbols), np.int64)
     nested = symbols >= FIRST_RULE
-    size[nested] = grammar.lengths[symbols[nested] - FIRST_RULE]
+    size[nested] = expanded[symbols[nested] - FIRST_RULE]
     return size
 
 
@@ -102,7 +104,7 @@ def expand(grammar: Grammar, symbols: np.ndarray) -> np.ndarray:
     Each symbol knows its length, so it is written at its place and its two parts
     then split that place, one nesting level at a time.
     """
-    size = symbol_lengths(grammar, symbols)
+    size = symbol_sizes(grammar.lengths, symbols)
     out = np.zeros(int(size.sum()), np.uint32)
     at = np.cumsum(size) - size
     while len(symbols):
@@ -110,7 +112,7 @@ def expand(grammar: Grammar, symbols: np.ndarray) -> np.ndarray:
         out[at[~nested]] = symbols[~nested]
         at = at[nested]
         parts = grammar.rules[symbols[nested] - FIRST_RULE]
-        left = symbol_lengths(grammar, parts[:, 0])
+        left = symbol_sizes(grammar.lengths, parts[:, 0])
         symbols = parts.reshape(-1)
         at = np.column_stack((at, at + left)).reshape(-1)
     return out
