@@ -17,7 +17,7 @@ from functools import lru_cache
 
 import numpy as np
 
-MAX_CHUNKS = 800_000
+MAX_CHUNKS = 400_000
 MAX_KEPT_CHARS = 64
 
 

@@ -23,7 +23,7 @@ from tillwise.llm.textbytes import RunningHash, lay_out, lay_out_bytes, word_has
 
 WINDOW = 35
 MINIMISER = 5
-BUCKET_BYTES = 5_000_000  # text per bucket; its packed strings are some three times as long
+BUCKET_BYTES = 2_000_000  # text per bucket; its packed strings are some three times as long
 PACK_CHARS = 8_000_000    # text whose strings are packed together
 FILTER_BITS = 22
 RESULTS = ("n_words", "n_removed", "kept_text")
