@@ -101,6 +101,7 @@ def plan_groups(sample: np.ndarray, total: int, distance: int) -> list[BitGroup]
     """
     bits = np.unpackbits(sample.astype("<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").astype(np.float64)
     best = (np.inf, [])
+    sample = sample if len(sample) else np.zeros(1, np.uint64)
     for m in range(1, distance + 3):
         groups = correlated_groups(bits, m)
         plans = {0: (0.0, [])}  # by sum of (threshold + 1) so far
