@@ -29,8 +29,12 @@ def classify_quality(spark: SparkSession, docs: DataFrame, source: str) -> DataF
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Drop documents that fail the text rules or whose host mostly fails them."""
-    inner = docs.select(F.struct(*docs.columns).alias("document"), "text", "source")
-    return judge_hosts(with_text_counts(inner).drop("text")).where("kept").select("document.*")
+    # Equal texts of one host share their verdict, so the texts need not be kept beside it.
+    keyed = docs.withColumn("_rule_key", F.xxhash64("text", "source"))
+    judged = judge_hosts(with_text_counts(keyed.select("doc_id", "source", "text", "_rule_key")).drop("text"))
+    failed = judged.where("NOT kept").select(F.col("doc_id").alias("_failed_id"), F.col("_rule_key").alias("_failed_key")).distinct()
+    same = F.col("doc_id").eqNullSafe(F.col("_failed_id")) & (F.col("_rule_key") == F.col("_failed_key"))
+    return keyed.join(failed, same, "left_anti").drop("_rule_key")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
