@@ -56,6 +56,14 @@ def test_numbering_is_dense_and_ordered_across_partitions(spark):
     assert sorted((r.k, r.n) for r in numbered) == [(k, k + 1) for k in range(5000)]
 
 
+def test_ids_of_a_large_menu_are_dense_and_in_name_order(spark):
+    names = spark.range(50_000).select(F.concat(F.lit("ITEM "), F.lpad(F.col("id").cast("string"), 6, "0")).alias("item_name"),
+                                       (F.col("id") % 7).cast("string").alias("category")).orderBy(F.rand(1))
+    rows = number_rows(names, [F.col("item_name")], "n", partitions=8)
+    assert rows.where(F.col("n") != F.substring("item_name", 6, 6).cast("long") + 1).count() == 0
+    assert rows.select("n").distinct().count() == 50_000
+
+
 def test_purchase_outcomes(spark):
     # p75, shelf life, capacity, stock on hand -> packs or exclusion, with pack size 50
     cases = [(100.0, 180, 500.0, 0.0, 3, None), (100.0, 7, 500.0, 0.0, None, "Shelf life"),

@@ -47,6 +47,11 @@ def test_like_any_treats_plus_literally(spark):
     assert got == ["2+1 CROISSANT DEAL"]
 
 
+def test_like_any_treats_backslashes_literally(spark):
+    df = spark.createDataFrame([("A\\B",), ("AB",), ("A%B",)], "s string")
+    assert [r[0] for r in df.where(like_any("s", ["%A\\B%"])).collect()] == ["A\\B"]
+
+
 def test_surrogate_key_widens(spark):
     df = spark.createDataFrame([(7,), (999,), (1000,)], "n int")
     assert [r[0] for r in df.select(surrogate_key("ITM", 3, F.col("n"))).collect()] == ["ITM007", "ITM999", "ITM1000"]

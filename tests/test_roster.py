@@ -12,7 +12,7 @@ DAY = dt.date(2024, 1, 1)
 
 
 def _setup(spark, people, need, days=1):
-    config = StaffingConfig(horizon_start=DAY, horizon_days=days, max_rounds=20)
+    config = StaffingConfig(horizon_start=DAY, horizon_days=days)
     staff = spark.createDataFrame([(s, 1, s, "cook", g, r) for s, g, r in people],
                                   "staff_id string, site_id long, staff_name string, role string, "
                                   "guaranteed_hours_per_fortnight double, hourly_rate double")

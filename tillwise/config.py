@@ -39,7 +39,6 @@ class StaffingConfig:
     min_worked: int = 6            # a worked day has at least 6 worked slots
     overtime_margin: float = 16.0  # cap = guarantee + 16 h
     tolerance: float = 0.01        # hour checks allow this slack
-    max_rounds: int = 64           # greedy cover rounds before the heuristic stops
 
 
 DEMAND = DemandConfig()

@@ -35,4 +35,4 @@ def like_any(col: Column | str, patterns: list[str] | tuple[str, ...]) -> Column
     c = F.col(col) if isinstance(col, str) else col
     if not patterns:
         return F.lit(False)
-    return reduce(lambda a, b: a | b, [c.like(p) for p in patterns])
+    return reduce(lambda a, b: a | b, [c.like(p.replace("\\", "\\\\")) for p in patterns])

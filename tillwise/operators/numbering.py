@@ -4,8 +4,9 @@
 rows are range-partitioned on the order keys (Spark samples the keys to pick
 balanced boundaries, so a hot date or site is split across tasks), sorted within
 each partition, and numbered as the partition's offset plus the position inside it.
-The per-partition counts are one row per partition, a proven small broadcast; the
-range exchange is shared by both branches of the plan, so both see the same rows.
+The partitioned rows are checkpointed once: positions and counts come from the same
+rows, whichever columns each of them needs. The counts are one row per partition, a
+proven small broadcast.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.sources.storage import materialize
+
 _PID, _MID, _N, _OFF = "__pid", "__mid", "__n", "__off"
 
 
@@ -25,11 +28,11 @@ def number_rows(df: DataFrame, order: list[Column], name: str,
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn(_PID, F.spark_partition_id())
-    tagged = ranged.sortWithinPartitions(*order).withColumn(_MID, F.monotonically_increasing_id())
+    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    tagged = materialize(ranged.withColumns({_PID: F.spark_partition_id(), _MID: F.monotonically_increasing_id()}))
     before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        ranged.groupBy(_PID).agg(F.count(F.lit(1)).alias(_N))
+        tagged.groupBy(_PID).agg(F.count(F.lit(1)).alias(_N))
         .withColumn(_OFF, F.coalesce(F.sum(_N).over(before), F.lit(0)))
         .drop(_N)
     )

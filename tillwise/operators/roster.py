@@ -162,7 +162,7 @@ def assign_roster(candidates: DataFrame, demand: DataFrame, limits: DataFrame,
     shifts = materialize(spark.createDataFrame([], cands.schema))
     small = _people_fit_broadcast(limits)
     for step in (_cover_round, _topup_round):
-        for _ in range(config.max_rounds):
+        while True:  # every pick adds worked slots, so picks run out
             picks = materialize(step(cands, shifts, demand, limits, config, small))
             if picks.limit(1).count() == 0:
                 break
@@ -183,7 +183,7 @@ def coverage_shortfall(candidates: DataFrame, demand: DataFrame, staff: DataFram
     cands = materialize(candidates.select(*_SHIFT_COLS))
     shifts = materialize(spark.createDataFrame([], cands.schema))
     small = _people_fit_broadcast(limits)
-    for _ in range(config.max_rounds):
+    while True:
         picks = materialize(_cover_round(cands, shifts, demand, limits, config, small))
         if picks.limit(1).count() == 0:
             break
@@ -201,10 +201,10 @@ def cost_lower_bound(demand: DataFrame, limits: DataFrame, config: StaffingConfi
     """Per site: pay every floor, then buy the remaining demand hours from the cheapest caps.
 
     ``limits`` has site_id, staff_id, hourly_rate, floor_hours, cap_hours. People
-    without a rate are left out of the bound.
+    without a rate cost nothing here, as in the cost of a roster.
     """
+    paid = limits.withColumn("hourly_rate", F.coalesce("hourly_rate", F.lit(0.0)))
     demand_hours = demand.groupBy("site_id").agg((F.sum("required") * config.slot_hours).alias("demand_hours"))
-    paid = limits.where(F.col("hourly_rate").isNotNull())
     floors = paid.groupBy("site_id").agg(F.sum(F.col("floor_hours") * F.col("hourly_rate")).alias("floor_cost"),
                                          F.sum("floor_hours").alias("floor_total"))
     room = paid.withColumn("room", F.greatest(F.col("cap_hours") - F.col("floor_hours"), F.lit(0.0)))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillwise.operators import demand, items, sales
 from tillwise.operators.joins import broadcast_if_small
 from tillwise.plans import marts
-from tillwise.sources.storage import table_location
+from tillwise.sources.storage import table_location, write_table
 from tillwise.sources import raw_store
 from tillwise.sources.tables import read_table, table_path
 
@@ -20,9 +20,14 @@ DEFAULT_CUTOFF = dt.datetime(2025, 1, 1)
 
 
 def ingest_pos_exports(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Full load: replace the raw table from the export files; returns the stored rows."""
+    """Full load: replace the raw table from the export files; returns the stored rows.
+
+    The row count, date range and NULLs per column of each site go to table ``raw_load_report``.
+    """
     exports = raw_store.read_exports(spark, table_path(base_dir, "pos_lines"))
-    return raw_store.replace_raw(raw_store.clean_exports(exports), table_location(spark, "raw_transactions"))
+    stored = raw_store.replace_raw(raw_store.clean_exports(exports), table_location(spark, "raw_transactions"))
+    write_table(ingest_report(stored), "raw_load_report")
+    return stored
 
 
 def ingest_report(stored: DataFrame) -> DataFrame:
@@ -35,7 +40,8 @@ def incremental_pos_load(spark: SparkSession, base_dir: str,
     """Load exports up to ``cutoff`` in full, then append the later exports incrementally.
 
     Returns the rows the incremental run appended; only lines dated after their
-    site's newest stored date qualify, so late lines are not stored.
+    site's newest stored date qualify, so late lines are not stored. The number of
+    rows appended per site goes to table ``rows_appended``.
     """
     exports = raw_store.read_exports(spark, table_path(base_dir, "pos_lines"))
     raw_path = table_location(spark, "raw_transactions_incremental")
@@ -43,7 +49,9 @@ def incremental_pos_load(spark: SparkSession, base_dir: str,
     after = exports.where(F.col("exported_at") > F.lit(cutoff))
     raw_store.replace_raw(raw_store.clean_exports(before), raw_path)
     load_id = "after-" + cutoff.strftime("%Y%m%dT%H%M%S")
-    return raw_store.append_incremental(raw_store.clean_exports(after), raw_path, load_id)
+    appended = raw_store.append_incremental(raw_store.clean_exports(after), raw_path, load_id)
+    write_table(raw_store.appended_per_site(appended), "rows_appended")
+    return appended
 
 
 MARTS = ("dim_items", "fact_transactions", "ref_demand_by_slot", "ref_ingredient_demand_weekly")

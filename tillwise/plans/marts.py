@@ -36,8 +36,12 @@ def stage_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quarantine_bad_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write unusable lines with their reason to ``quarantine`` and return them."""
-    bad, _clean = staging.split_quarantine(read_table(spark, base_dir, "pos_lines"))
+    """Write unusable lines with their reason to ``quarantine`` and return them.
+
+    The remaining lines go on unchanged, in table ``accepted_lines``.
+    """
+    bad, clean = staging.split_quarantine(read_table(spark, base_dir, "pos_lines"))
+    write_table(clean, "accepted_lines")
     return write_table(bad, "quarantine")
 
 
@@ -45,6 +49,11 @@ def build_item_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
     return write_table(item_dimension(spark, base_dir), "dim_items")
 
 
+def flagged_promo_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Items of the dimension that a promotion flags, to check that the flags landed."""
+    return item_dimension(spark, base_dir).where(F.col("promotion_type").isNotNull())
+
+
 def build_transaction_fact(spark: SparkSession, base_dir: str) -> DataFrame:
     dim = broadcast_if_small(item_dimension(spark, base_dir))
     fact = items.build_transaction_fact(staged(spark, base_dir), dim)

@@ -30,13 +30,13 @@ def streaming_pos_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 def streaming_slot_bills(spark: SparkSession, base_dir: str) -> DataFrame:
     root = source_scoped_location(spark, "stream_slot_bills", base_dir)
     log, checkpoint = posixpath.join(root, "log"), posixpath.join(root, "_checkpoint")
-    jobs.start_upsert_log(jobs.slot_bill_counts(_stream(spark, base_dir)), log, checkpoint).awaitTermination()
+    jobs.start_live_figures(_stream(spark, base_dir), jobs.slot_bill_counts, log, checkpoint).awaitTermination()
     return jobs.latest_per_key(spark.read.parquet(log), ["site_id", "date", "slot_start"])
 
 
 def streaming_daily_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     root = source_scoped_location(spark, "stream_daily_revenue", base_dir)
     log, checkpoint = posixpath.join(root, "log"), posixpath.join(root, "_checkpoint")
-    jobs.start_upsert_log(jobs.daily_revenue(_stream(spark, base_dir)), log, checkpoint).awaitTermination()
+    jobs.start_live_figures(_stream(spark, base_dir), jobs.daily_revenue, log, checkpoint).awaitTermination()
     current = jobs.latest_per_key(spark.read.parquet(log), ["site_id", "date"])
     return current.select("site_id", "date", F.col("revenue").cast("double"), "bills", "lines")

@@ -3,17 +3,19 @@
 **Ingest** uses the file sink: with a checkpoint, every micro-batch is committed
 exactly once, so stopping and restarting anywhere gives each input row once.
 
-**Live figures** are streaming aggregations keyed by business date, with a
-watermark on that date so a key's state is dropped once no late row can reach
-it. Distinct bills are kept as a per-key set in the state store (a slot or a
-day holds few bills). Changed keys are written each micro-batch to an upsert
-log partitioned by batch id; replaying a batch after a restart overwrites its
-own partition, and readers take the newest row per key.
+**Live figures** are computed again for whatever sites and dates a micro-batch
+touches. Its rows are first added to a row store partitioned by date and batch; then
+the figures of the touched sites and dates are taken from all their stored rows, so a
+row counts however late it comes, and a mistyped future date disturbs no other. They go
+to an upsert log partitioned by batch id. Replaying a batch after a restart overwrites its
+own partitions in both, and readers take the newest row per key.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,6 +26,7 @@ from tillwise.sources.schemas import MONEY
 BATCH = "batch_id"
 RAW_STREAM_COLUMNS = ("site_id", "date", "bill_number", "item_desc", "transaction_time", "quantity",
                       "rate", "tax", "discount", "total", "category", "exported_at")
+LIVE_COLUMNS = ("site_id", "date", "bill_number", "transaction_time", "total")
 
 
 def _trigger(writer, available_now: bool, interval: str | None):
@@ -42,46 +45,44 @@ def start_raw_ingest(stream: DataFrame, table_path: str, checkpoint: str,
     return _trigger(writer, available_now, interval).start()
 
 
-def _event_date(df: DataFrame, lateness_days: int) -> DataFrame:
-    return (df.withColumn("__event", F.col("date").cast("timestamp"))
-            .withWatermark("__event", f"{lateness_days} days"))
-
-
-def slot_bill_counts(stream: DataFrame, lateness_days: int = 32) -> DataFrame:
-    """Streaming distinct bills per site, date and half-hour slot inside opening hours."""
-    secs = parse_time("transaction_time")
-    lines = (stream.withColumn("time_s", secs)
+def slot_bill_counts(lines: DataFrame) -> DataFrame:
+    """Distinct bills per site, date and half-hour slot inside opening hours."""
+    lines = (lines.withColumn("time_s", parse_time("transaction_time"))
              .where(F.col("time_s").isNotNull() & in_operating_hours(F.col("time_s")))
              .withColumn("slot_start", format_hms(slot_floor(F.col("time_s"))))
              .withColumn("bill", clean_text("bill_number")))
-    return (_event_date(lines, lateness_days)
-            .groupBy("site_id", "date", "__event", "slot_start")
-            .agg(F.size(F.collect_set("bill")).cast("long").alias("bills"))
-            .drop("__event"))
+    return lines.groupBy("site_id", "date", "slot_start").agg(F.count_distinct("bill").alias("bills"))
 
 
-def daily_revenue(stream: DataFrame, lateness_days: int = 32) -> DataFrame:
-    """Streaming revenue, distinct bills and lines per site and business date."""
-    lines = stream.withColumn("bill", clean_text("bill_number"))
-    return (_event_date(lines, lateness_days)
-            .groupBy("site_id", "date", "__event")
+def daily_revenue(lines: DataFrame) -> DataFrame:
+    """Revenue, distinct bills and lines per site and business date."""
+    return (lines.withColumn("bill", clean_text("bill_number")).groupBy("site_id", "date")
             .agg(F.sum(F.col("total").cast(MONEY)).alias("revenue"),
-                 F.size(F.collect_set("bill")).cast("long").alias("bills"),
-                 F.count(F.lit(1)).alias("lines"))
-            .drop("__event"))
+                 F.count_distinct("bill").alias("bills"), F.count(F.lit(1)).alias("lines")))
 
 
-def start_upsert_log(aggregate: DataFrame, log_path: str, checkpoint: str,
-                     available_now: bool = True, interval: str | None = None) -> StreamingQuery:
-    """Write each micro-batch's changed keys to ``log_path/batch_id=<n>`` (replay-safe)."""
+def start_live_figures(stream: DataFrame, figures: Callable[[DataFrame], DataFrame], log_path: str, checkpoint: str,
+                       available_now: bool = True, interval: str | None = None) -> StreamingQuery:
+    """Keep ``figures`` per site and date up to date in ``log_path/batch_id=<n>`` (replay-safe).
 
-    def write_batch(changed: DataFrame, batch_id: int) -> None:
-        (changed.withColumn(BATCH, F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(log_path))
+    The rows seen so far are kept in ``<log_path>_rows``.
+    """
+    rows_path = log_path.rstrip("/") + "_rows"
 
-    writer = (aggregate.writeStream.outputMode("update").foreachBatch(write_batch)
-              .option("checkpointLocation", checkpoint))
-    return _trigger(writer, available_now, interval).start()
+    def write(df: DataFrame, path: str, *partitions: str) -> None:
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*partitions).parquet(path))
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(*LIVE_COLUMNS).withColumn(BATCH, F.lit(batch_id))
+        write(rows.repartition("date"), rows_path, "date", BATCH)
+        stored = batch.sparkSession.read.schema(rows.schema).parquet(rows_path)
+        touched = stored.where(F.col(BATCH) == batch_id).select("site_id", "date").distinct()
+        current = stored.where(F.col(BATCH) <= batch_id).drop(BATCH).join(touched, ["site_id", "date"], "left_semi")
+        write(figures(current).withColumn(BATCH, F.lit(batch_id)), log_path, BATCH)
+
+    return _trigger(stream.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint),
+                    available_now, interval).start()
 
 
 def latest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
@@ -89,7 +90,3 @@ def latest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
     values = [c for c in log.columns if c not in keys and c != BATCH]
     newest = F.max_by(F.struct(*values), F.col(BATCH)).alias("__v")
     return log.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"__v.{c}").alias(c) for c in values])
-
-
-def money_as_double(col: str) -> Column:
-    return F.col(col).cast("double").alias(col)
