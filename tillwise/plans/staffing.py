@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwise.config import STAFFING, StaffingConfig
 from tillwise.operators import roster_reports, staffing
@@ -55,3 +56,12 @@ def leave_in_period(spark: SparkSession, base_dir: str, first=None, last=None,
     first = first or config.horizon_start
     last = last or config.horizon_start + dt.timedelta(days=config.horizon_days - 1)
     return roster_reports.leave_in_period(staff(spark, base_dir), leave(spark, base_dir), first, last)
+
+
+def filter_schedule(spark: SparkSession, base_dir: str, staff_ids: tuple[str, ...] = (),
+                    day: dt.date | None = dt.date(2024, 1, 3)) -> DataFrame:
+    """Roster rows of the given people (none given: everyone) on ``day`` (None: every date), unchanged."""
+    rows = read_table(spark, base_dir, "schedule")
+    if staff_ids:
+        rows = rows.where(F.col("staff_id").isin(*staff_ids))
+    return rows if day is None else rows.where(F.col("date") == F.lit(day))

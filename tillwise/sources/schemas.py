@@ -44,6 +44,7 @@ MENU_PROMOTIONS = _schema(
     ("item_name", _S), ("promotion_type", _S), ("stock_multiplier", _D),
 )
 
+SCHEDULE = _schema(("staff_id", _S), ("date", _DATE), ("slot_pos", _I))
 SOURCE_SCHEMAS: dict[str, T.StructType] = {
     "pos_lines": POS_LINES,
     "staff_members": STAFF_MEMBERS,
@@ -55,6 +56,7 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
     "stock_suppliers": STOCK_SUPPLIERS,
     "recipe_lines": RECIPE_LINES,
     "menu_promotions": MENU_PROMOTIONS,
+    "schedule": SCHEDULE,
 }
 
 # Raw sales table as stored after ingest: money as DECIMAL(18,4), no export stamp.
