@@ -8,6 +8,7 @@ regular expression runs. All of it is joins and expressions.
 
 from __future__ import annotations
 
+import json
 import re
 from dataclasses import dataclass
 
@@ -66,9 +67,11 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule], default: str = "allow") -
     segments = F.transform(F.slice(F.split("path", "/"), 2, 1_000_000), lambda t: F.concat(F.lit("/"), t))
     tokens = address.select("host", "path", "n", F.explode(F.array_distinct(F.concat(labels, segments))).alias("token"))
 
-    listed = spark.createDataFrame(
-        [(i, r.name, r.verdict, r.pattern(), sorted(set(r.tokens()))) for i, r in enumerate(rules)],
-        "place int, rule string, verdict string, pattern string, tokens array<string>")
+    # Passed as one JSON literal, so that building the index needs no Python on the executors.
+    listed = json.dumps([{"place": i, "rule": r.name, "verdict": r.verdict, "pattern": r.pattern(), "tokens": sorted(set(r.tokens()))}
+                         for i, r in enumerate(rules)])
+    kind = "array<struct<place: int, rule: string, verdict: string, pattern: string, tokens: array<string>>>"
+    listed = spark.range(1).select(F.inline(F.from_json(F.lit(listed), kind)))
     wanted = listed.select("place", F.explode("tokens").alias("token"))
     seen = tokens.join(F.broadcast(wanted.select("token").distinct()), "token").groupBy("token").agg(F.sum("n").alias("urls"))
     rarest = wanted.join(seen, "token", "left").groupBy("place").agg(F.min_by("token", F.struct(
