@@ -75,6 +75,28 @@ def approx_demand_by_slot(staged: DataFrame, config: DemandConfig = DEMAND,
     )
 
 
+def demand_backtest(planned: DataFrame, later: DataFrame, config: DemandConfig = DEMAND) -> DataFrame:
+    """Per site: how often ``planned`` staffing misses what the ``later`` lines needed.
+
+    ``planned`` comes from :func:`demand_by_slot` over earlier lines; a slot it does not
+    know has nobody planned. Only dated slots with a bill are tested.
+    """
+    tested = bills_per_slot(later).select(
+        "site_id", day_of_week("date").alias("day_of_week"), format_hms(F.col("slot_s")).alias("slot_start"),
+        F.ceil(F.col("bills") / F.lit(config.service_rate)).alias("needed"))
+    miss = F.col("needed") - F.coalesce("min_staff", F.lit(0))
+    return (
+        tested.join(planned.select("site_id", "day_of_week", "slot_start", "min_staff"),
+                    ["site_id", "day_of_week", "slot_start"], "left")
+        .select("site_id", miss.alias("miss"))
+        .groupBy("site_id").agg(
+            F.count(F.lit(1)).alias("tested_slots"), F.count_if(F.col("miss") > 0).alias("short_slots"),
+            F.count_if(F.col("miss") < 0).alias("spare_slots"),
+            F.sum(F.greatest("miss", F.lit(0))).cast("long").alias("people_short"))
+        .withColumn("short_pct", F.col("short_slots") * 100 / F.col("tested_slots"))
+    )
+
+
 _USAGE = T.DecimalType(38, 6)
 
 

@@ -49,6 +49,26 @@ def build_item_dimension(lines: DataFrame, promotions: DataFrame) -> DataFrame:
     )
 
 
+def refresh_item_dimension(stored: DataFrame, lines: DataFrame, promotions: DataFrame) -> DataFrame:
+    """The ``stored`` dimension plus the items first seen in ``lines``; known items keep their id.
+
+    Added items take the numbers after the highest stored one, in code point order.
+    Category and promotion are set anew for all. Recipes stay attached to their items,
+    which a numbering from scratch would not ensure.
+    """
+    known = stored.select("item_id", "item_name", F.lit(False).alias("is_new"))
+    highest = stored.agg(F.coalesce(F.max(F.substring("item_id", 4, 20).cast("long")), F.lit(0)).alias("highest"))
+    categories = canonical_category(lines)
+    unseen = categories.select("item_name").join(known, "item_name", "left_anti")
+    added = (number_rows(unseen, [F.col("item_name").asc_nulls_last()], "rank")
+             .crossJoin(F.broadcast(highest))  # one row
+             .select(surrogate_key("ITM", 3, F.col("highest") + F.col("rank")).alias("item_id"), "item_name",
+                     F.lit(True).alias("is_new")))
+    promos = promotions.select("item_name", "promotion_type", "stock_multiplier")
+    return (known.unionByName(added).join(categories, "item_name", "left").join(promos, "item_name", "left")
+            .select("item_id", "item_name", "category", "promotion_type", "stock_multiplier", "is_new"))
+
+
 def item_lookup(items: DataFrame) -> DataFrame:
     """The id and multiplier of each item name, for joining to lines."""
     return items.select("item_name", "item_id", "stock_multiplier")

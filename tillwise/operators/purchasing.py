@@ -16,6 +16,8 @@ An infeasible row is excluded with its reason; the rest of the order stands.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -189,3 +191,29 @@ def spend_by_category(order: DataFrame, categories: DataFrame) -> DataFrame:
             .groupBy("site_id", "category").agg(_cost_sum("purchase_cost").alias("cost")))
 
 
+def with_latest_order_date(order: DataFrame, suppliers: DataFrame, delivery: dt.date) -> DataFrame:
+    """Order lines with their supplier's lead time and the last day to order for ``delivery``.
+
+    Lines without a known supplier stay, with NULL in the added columns.
+    """
+    known = suppliers.select("supplier_id", "supplier_name", "lead_time_days")
+    return order.join(known, "supplier_id", "left").select(
+        "site_id", "ingredient_id", "ingredient_name", "supplier_id", "supplier_name", "lead_time_days",
+        F.date_sub(F.lit(delivery), F.col("lead_time_days")).alias("latest_order_date"),
+        "unit", "p75_weekly_demand", "current_stock", "purchase_units", "total_qty_ordered",
+        "stock_after_delivery", "purchase_cost")
+
+
+def stockout_alerts(demand: DataFrame, counts: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """Ingredients whose stock, at average use, ends before a delivery ordered today arrives."""
+    stock = F.coalesce("current_stock", F.lit(0.0))
+    return (
+        demand.where(F.col("avg_weekly_units") > 0)
+        .join(suppliers.select("supplier_id", "supplier_name", "lead_time_days"), "supplier_id")
+        .join(current_stock(counts), ["site_id", "ingredient_id"], "left")
+        .withColumn("current_stock", stock)
+        .withColumn("days_left", F.col("current_stock") * 7 / F.col("avg_weekly_units"))
+        .where(F.col("days_left") < F.col("lead_time_days"))
+        .select("site_id", "ingredient_id", "ingredient_name", "supplier_name", "current_stock",
+                "avg_weekly_units", "days_left", "lead_time_days")
+    )

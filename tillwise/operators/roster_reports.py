@@ -9,13 +9,15 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.config import STAFFING, StaffingConfig
+from tillwise.functions.calendar import explode_horizon
 from tillwise.functions.timeofday import (
     format_hm, slot_end_hm, slot_start_seconds, slot_timestamp,
 )
+from tillwise.operators.staffing import bit
 
 
 def with_site(schedule: DataFrame, staff: DataFrame) -> DataFrame:
@@ -216,3 +218,91 @@ def roster_grid(schedule: DataFrame, staff: DataFrame, leave: DataFrame,
          * F.lit(config.slot_hours)).cast("double").alias("total_hours"),
         F.count_if(F.col("on_leave").isNotNull()).cast("long").alias("leave_days"))
     return grid.join(totals, "staff_id")
+
+
+def _usable(config: StaffingConfig) -> Column:
+    """True for a date inside the horizon and a slot position on the grid."""
+    last_day = config.horizon_start + dt.timedelta(days=config.horizon_days - 1)
+    return (F.col("date").between(F.lit(config.horizon_start), F.lit(last_day))
+            & F.col("slot_pos").between(0, config.slots_per_day - 1))
+
+
+def usable_rows(schedule: DataFrame, staff: DataFrame, config: StaffingConfig = STAFFING) -> DataFrame:
+    """Schedule rows of known people within the horizon and the slot grid, each once."""
+    return (schedule.where(_usable(config)).select("staff_id", "date", "slot_pos").distinct()
+            .join(staff.select("staff_id"), "staff_id", "left_semi"))
+
+
+def audit_plan(schedule: DataFrame, demand: DataFrame, workable: DataFrame, staff: DataFrame,
+               guarantees: DataFrame, config: StaffingConfig = STAFFING) -> DataFrame:
+    """All findings on an edited plan, one row each.
+
+    'bad row' (unknown person, date or slot; ignored by the other checks), the broken labour
+    rules of :func:`labour_rule_violations`, 'short' slots with the number of people missing,
+    and people 'below floor' or 'above cap' with their hours.
+    """
+    good = usable_rows(schedule, staff, config)
+    people = staff.select("staff_id", "site_id", F.lit(True).alias("known"))
+    bad = (schedule.distinct().join(people, "staff_id", "left")
+           .where(F.col("known").isNull() | ~_usable(config)).withColumn("finding", F.lit("bad row")))
+    rules = labour_rule_violations(good, workable, staff, config).withColumnRenamed("rule", "finding")
+    short = (coverage_violations(good, demand, staff)
+             .withColumns({"finding": F.lit("short"), "amount": F.col("shortfall").cast("double")}))
+    no_leave = good.select("staff_id", F.col("date").alias("leave_date")).where(F.lit(False))
+    hours = (staff_hours(good, staff, guarantees, no_leave, config).where(F.col("status") != "ok")
+             .withColumns({"finding": F.col("status"), "amount": F.col("hours")}))
+    kinds = {"finding": "string", "site_id": "long", "staff_id": "string", "date": "date",
+             "slot_pos": "int", "amount": "double"}
+    parts = [part.select(*[(F.col(c) if c in part.columns else F.lit(None)).cast(k).alias(c) for c, k in kinds.items()])
+             for part in (bad, rules, short, hours)]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def labour_cost_share(schedule: DataFrame, staff: DataFrame, revenue: DataFrame,
+                      config: StaffingConfig = STAFFING) -> DataFrame:
+    """Hours, wages and revenue per site and horizon date, also for days without any.
+
+    ``revenue`` is (site_id, date, revenue).
+    """
+    wages = (usable_rows(schedule, staff, config).join(staff.select("staff_id", "site_id", "hourly_rate"), "staff_id")
+             .groupBy("site_id", "date").agg(
+                 (F.count(F.lit(1)) * F.lit(config.slot_hours)).alias("hours"),
+                 F.sum(F.coalesce("hourly_rate", F.lit(0.0)) * F.lit(config.slot_hours)).alias("wage_cost")))
+    days = explode_horizon(staff.select("site_id").distinct(), config.horizon_start, config.horizon_days)
+    return (
+        days.select("site_id", "date").join(wages, ["site_id", "date"], "left").join(revenue, ["site_id", "date"], "left")
+        .fillna(0.0, ["hours", "wage_cost", "revenue"])
+        .select("site_id", "date", "hours", "wage_cost", "revenue",
+                F.try_divide(F.col("wage_cost") * 100, F.col("revenue")).alias("labour_pct"),
+                F.try_divide(F.col("revenue"), F.col("hours")).alias("revenue_per_hour"))
+    )
+
+
+def shift_cover_options(schedule: DataFrame, workable: DataFrame, staff: DataFrame, guarantees: DataFrame,
+                        config: StaffingConfig = STAFFING) -> DataFrame:
+    """Who could take over each shift; a shift nobody can cover has one row without a colleague.
+
+    A colleague of the same site can when they have no shift that day, are free in all its
+    slots and stay within their hour cap. Shifts and free time are compared as slot bit masks.
+    """
+    slots = usable_rows(schedule, staff, config)
+    shifts = slots.groupBy("staff_id", "date").agg(
+        F.bit_or(bit(F.col("slot_pos"))).alias("mask"),
+        (F.count(F.lit(1)) * F.lit(config.slot_hours)).alias("shift_hours"))
+    hours = slots.groupBy("staff_id").agg((F.count(F.lit(1)) * F.lit(config.slot_hours)).alias("own_hours"))
+    free = (
+        workable.groupBy("site_id", "staff_id", "date").agg(F.bit_or(bit(F.col("slot_pos"))).alias("free"))
+        .join(shifts, ["staff_id", "date"], "left_anti")
+        .join(hours, "staff_id", "left")
+        .join(guarantees.select("staff_id", "cap_hours"), "staff_id")
+        .join(staff.select("staff_id", F.coalesce("hourly_rate", F.lit(0.0)).alias("rate")), "staff_id")
+        .select("site_id", "date", F.col("staff_id").alias("cover_id"), "free", "cap_hours", "rate",
+                F.coalesce("own_hours", F.lit(0.0)).alias("own_hours"))
+    )
+    fits = ((F.col("free").bitwiseAND(F.col("mask")) == F.col("mask"))
+            & (F.col("own_hours") + F.col("shift_hours") <= F.col("cap_hours")))
+    covers = (with_site(shifts, staff).join(free, ["site_id", "date"]).where(fits)
+              .select("staff_id", "date", "cover_id", (F.col("own_hours") + F.col("shift_hours")).alias("cover_hours"),
+                      (F.col("shift_hours") * F.col("rate")).alias("cover_cost")))
+    return with_site(shifts, staff).join(covers, ["staff_id", "date"], "left").select(
+        "site_id", "staff_id", "date", "shift_hours", "cover_id", "cover_hours", "cover_cost")

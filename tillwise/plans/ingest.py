@@ -14,6 +14,7 @@ from tillwise.operators.joins import broadcast_if_small
 from tillwise.plans import marts
 from tillwise.sources.storage import table_location, write_table
 from tillwise.sources import raw_store
+from tillwise.sources.till_files import read_till_files
 from tillwise.sources.tables import read_table, table_path
 
 DEFAULT_CUTOFF = dt.datetime(2025, 1, 1)
@@ -30,6 +31,12 @@ def ingest_pos_exports(spark: SparkSession, base_dir: str) -> DataFrame:
     return stored
 
 
+def import_till_files(spark: SparkSession, path: str) -> DataFrame:
+    """Replace table ``raw_till_files`` by the till files in folder ``path``; returns the stored rows."""
+    cleaned = raw_store.clean_exports(read_till_files(spark, path))
+    return raw_store.replace_raw(cleaned, table_location(spark, "raw_till_files"))
+
+
 def ingest_report(stored: DataFrame) -> DataFrame:
     """Row count, date range and NULLs per column of what was loaded, per site."""
     return sales.load_profile(stored)

@@ -7,6 +7,8 @@ a scan of the written table.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,6 +76,23 @@ def slot_demand_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return write_table(slot_demand(spark, base_dir), "ref_demand_by_slot")
 
 
+def demand_backtest(spark: SparkSession, base_dir: str, split: dt.date = dt.date(2025, 1, 1)) -> DataFrame:
+    """Staff demand estimated from the sales before ``split``, tested on the sales since."""
+    lines = staged(spark, base_dir)
+    planned = materialize(demand.demand_by_slot(lines.where(F.col("date") < F.lit(split))))
+    return demand.demand_backtest(planned, lines.where(F.col("date") >= F.lit(split)))
+
+
+def refresh_item_dimension(spark: SparkSession, base_dir: str, stored: DataFrame) -> DataFrame:
+    """Add newly sold items to a ``stored`` dimension and write the result as ``item_dimension_refreshed``.
+
+    That table can be the next run's ``stored``: the result is complete before it is written.
+    """
+    lines = staged(spark, base_dir).select("item_desc", "category")
+    fresh = items.refresh_item_dimension(stored, lines, read_table(spark, base_dir, "menu_promotions"))
+    return write_table(materialize(fresh), "item_dimension_refreshed")
+
+
 def approx_slot_demand(spark: SparkSession, base_dir: str) -> DataFrame:
     return demand.approx_demand_by_slot(staged(spark, base_dir))
 

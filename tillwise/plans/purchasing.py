@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators import purchasing
@@ -77,3 +79,13 @@ def spend_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
                                         ingredient_category(spark, base_dir))
 
 
+def order_with_lead_times(spark: SparkSession, base_dir: str,
+                          delivery: dt.date = dt.date(2025, 7, 7)) -> DataFrame:
+    """The weekly order with the latest date to place each line for a delivery on ``delivery``."""
+    return purchasing.with_latest_order_date(order_lines(spark, base_dir),
+                                             read_table(spark, base_dir, "stock_suppliers"), delivery)
+
+
+def stockout_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return purchasing.stockout_alerts(ingredient_demand(spark, base_dir), read_table(spark, base_dir, "stock_counts"),
+                                      read_table(spark, base_dir, "stock_suppliers"))

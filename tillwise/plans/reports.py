@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwise.operators import quality, sales
+from tillwise.operators import menu, quality, sales
 from tillwise.plans.marts import item_dimension, slot_demand, staged
+from tillwise.sources.storage import materialize
 from tillwise.sources.tables import read_table
 
 REFERENCE_TABLES = ("ingredients", "stock_suppliers", "recipe_lines", "menu_promotions",
@@ -156,3 +157,10 @@ def approx_top_items(spark: SparkSession, base_dir: str, support: float = 0.01)
     return sales.heavy_hitters(lines, "site_id", "item_name", support)
 
 
+def item_margins(spark: SparkSession, base_dir: str) -> DataFrame:
+    costs = menu.recipe_costs(read_table(spark, base_dir, "recipe_lines"), read_table(spark, base_dir, "ingredients"))
+    return menu.item_margins(menu.item_sales(staged(spark, base_dir)), item_dimension(spark, base_dir), costs)
+
+
+def items_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    return menu.items_bought_together(materialize(menu.baskets(staged(spark, base_dir))))

@@ -124,4 +124,23 @@ dated_demand AS (
   SELECT st.site_id, h.date, h.day_of_week, s.slot_pos, s.slot_start, CAST(COALESCE(d.min_staff, 0) AS INTEGER) AS required
   FROM (SELECT DISTINCT site_id FROM staff_members) st CROSS JOIN horizon h CROSS JOIN slots s
   LEFT JOIN slot_staff d ON d.site_id = st.site_id AND d.day_of_week = h.day_of_week AND d.slot_start = s.slot_start
+),
+normal_days AS (
+  SELECT m.staff_id, h.date FROM staff_members m JOIN horizon h
+    ON h.day_of_week IN (SELECT day_of_week FROM avail_weekly w WHERE w.staff_id = m.staff_id)
+),
+hour_limits AS (
+  SELECT m.staff_id, m.site_id, COALESCE(m.hourly_rate, 0) AS rate, m.guaranteed_hours_per_fortnight + 16 AS cap_hours,
+         CASE WHEN COALESCE(c.days, 0) > 0
+              THEN CAST(ROUND_EVEN(CAST(m.guaranteed_hours_per_fortnight * (c.days - c.lost) / c.days AS DECIMAL(38, 10)), 1) AS DOUBLE)
+              ELSE 0.0 END AS floor_hours
+  FROM staff_members m LEFT JOIN (
+    SELECT n.staff_id, COUNT(*) AS days, COUNT(l.staff_id) AS lost
+    FROM normal_days n LEFT JOIN leave_days l ON l.staff_id = n.staff_id AND l.date = n.date GROUP BY n.staff_id
+  ) c USING (staff_id)
+),
+rostered AS (
+  SELECT DISTINCT m.site_id, s.staff_id, s.date, s.slot_pos
+  FROM schedule s JOIN staff_members m ON m.staff_id = s.staff_id JOIN horizon h ON h.date = s.date
+  WHERE s.slot_pos BETWEEN 0 AND 29
 )

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from tillwise.config import STAFFING, StaffingConfig
 from tillwise.operators import roster_reports, staffing
 from tillwise.plans.marts import slot_demand
+from tillwise.sources.plan_files import read_plan, write_plan
+from tillwise.sources.schemas import MONEY
+from tillwise.sources.storage import table_location
 from tillwise.sources.tables import read_table
 
 
@@ -65,3 +68,30 @@ def filter_schedule(spark: SparkSession, base_dir: str, staff_ids: tuple[str, ..
     if staff_ids:
         rows = rows.where(F.col("staff_id").isin(*staff_ids))
     return rows if day is None else rows.where(F.col("date") == F.lit(day))
+
+
+def labour_cost_share(spark: SparkSession, base_dir: str, config: StaffingConfig = STAFFING) -> DataFrame:
+    """Wages of the stored schedule against sales, per site and horizon date."""
+    last = config.horizon_start + dt.timedelta(days=config.horizon_days - 1)
+    lines = read_table(spark, base_dir, "pos_lines", ("site_id", "date", "total"))
+    revenue = (lines.where(F.col("date").between(F.lit(config.horizon_start), F.lit(last)))
+               .groupBy("site_id", "date").agg(F.sum(F.col("total").cast(MONEY)).cast("double").alias("revenue")))
+    return roster_reports.labour_cost_share(read_table(spark, base_dir, "schedule"), staff(spark, base_dir),
+                                            revenue, config)
+
+
+def shift_cover_options(spark: SparkSession, base_dir: str, config: StaffingConfig = STAFFING) -> DataFrame:
+    """Colleagues who could take over each shift of the stored schedule."""
+    return roster_reports.shift_cover_options(
+        read_table(spark, base_dir, "schedule"), workable_slots(spark, base_dir, config), staff(spark, base_dir),
+        effective_guarantee(spark, base_dir, config), config)
+
+
+def plan_audit(spark: SparkSession, base_dir: str, config: StaffingConfig = STAFFING) -> DataFrame:
+    """Write the edited schedule as a plan file, read it back and list everything wrong with it."""
+    path = table_location(spark, "edited_schedule")
+    write_plan(read_table(spark, base_dir, "schedule"), "edited_schedule", path, by=())
+    return roster_reports.audit_plan(
+        read_plan(spark, "edited_schedule", path), dated_demand(spark, base_dir, config),
+        workable_slots(spark, base_dir, config), staff(spark, base_dir),
+        effective_guarantee(spark, base_dir, config), config)

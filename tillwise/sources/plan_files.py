@@ -23,6 +23,10 @@ PLAN_SCHEMAS: dict[str, T.StructType] = {
         ("staff_id", T.StringType()), ("date", T.DateType()), ("slot_pos", T.IntegerType()),
         ("site_id", T.LongType()),
     ),
+    # As managers hand it back: one file for all sites, people possibly unknown.
+    "edited_schedule": _schema(
+        ("staff_id", T.StringType()), ("date", T.DateType()), ("slot_pos", T.IntegerType()),
+    ),
     "order": _schema(
         ("ingredient_id", T.StringType()), ("ingredient_name", T.StringType()),
         ("supplier_id", T.StringType()), ("unit", T.StringType()),
