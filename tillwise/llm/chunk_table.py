@@ -14,10 +14,13 @@ import os
 import re
 from collections.abc import Callable, Iterable
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-MAX_CHUNKS = 400_000
+MAX_CHUNKS = 800_000
 MAX_KEPT_CHARS = 64
 
 
@@ -28,37 +31,38 @@ class ChunkTable:
         self.encode_many = encode_many
         self.known: dict[str, bytes] = {}
 
-    def encode(self, texts: list[list[str]]) -> list[bytes]:
-        """The packed ids of each text, given as its list of chunks."""
+    def ids(self, chunks: list[str]) -> list[bytes]:
+        """The packed ids of each of some distinct chunks."""
         known = self.known
         if len(known) > MAX_CHUNKS:
             known.clear()
-        unseen = list({c for chunks in texts for c in chunks if c not in known})
-        passing = {}
-        for chunk, ids in zip(unseen, self.encode_many(unseen)):
-            (known if len(chunk) <= MAX_KEPT_CHARS else passing)[chunk] = ids
-        if passing:
-            look_up = lambda c: known[c] if c in known else passing[c]
-        else:
-            look_up = known.__getitem__
-        return [b"".join(map(look_up, chunks)) for chunks in texts]
+        found = list(map(known.get, chunks))
+        unseen = [i for i, ids in enumerate(found) if ids is None]
+        for i, ids in zip(unseen, self.encode_many([chunks[i] for i in unseen])):
+            found[i] = ids
+            if len(chunks[i]) <= MAX_KEPT_CHARS:
+                known[chunks[i]] = ids
+        return found
+
+    def encode(self, texts: list[list[str]]) -> list[bytes]:
+        """The packed ids of each text, given as its list of chunks."""
+        distinct = list(set().union(*texts))
+        ids = dict(zip(distinct, self.ids(distinct)))
+        return [b"".join(map(ids.__getitem__, chunks)) for chunks in texts]
 
 
 def packed(ids: list[int]) -> bytes:
     return np.array(ids, "<u4").tobytes()
 
 
-ODD_SPACING = re.compile(r" \s|\s ")
+ODD_SPACING = re.compile(r" (?:\s|(?<=\s ))")
 BETWEEN_WORDS = re.compile(r"(?<=\S)(?= \S)")
 
 
-def words_with_space(text: str) -> list[str]:
-    """Cut before each single space that stands between two visible characters."""
-    if not text:
-        return []
-    if ODD_SPACING.search(text) or text[0] == " " or text[-1] == " ":
-        return BETWEEN_WORDS.split(text)
-    return text.replace(" ", "\0 ").split("\0") if "\0" not in text else BETWEEN_WORDS.split(text)
+def places(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Positions of all runs given by their start and length, one run after the other."""
+    before = np.cumsum(lengths) - lengths
+    return np.repeat(starts - before, lengths) + np.arange(int(lengths.sum()))
 
 
 class ByteEncoder:
@@ -67,10 +71,12 @@ class ByteEncoder:
     The library has a high cost per call, so unseen chunks go to it end to end. Each id
     stands for a known number of bytes, which tells where a chunk's ids end. Marks after
     a word are tokens of their own, so ``word,`` and ``word.`` share the ids of ``word``.
+    Arrow finds the distinct chunks of many texts, and only those meet the table.
     """
 
     TOGETHER = 500
-    MARKS = ".,;:!?"
+    MARKS_AFTER_WORD = r"([\pL\pN])([.,;:!?]+ )"
+    CUTS = [*range(32), *range(0xE000, 0x110000)]  # control characters, then private and rare ones
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
@@ -81,19 +87,34 @@ class ByteEncoder:
         self.bytes_of = np.array([len(self.tokenizer.id_to_token(i) or "") for i in range(size)])
         for number, token in self.tokenizer.get_added_tokens_decoder().items():
             self.bytes_of[number] = len(token.content.encode())
-        self.stems = ChunkTable(self._encode_stems)
         self.table = ChunkTable(self._encode_chunks)
 
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The packed ids of each text."""
+        if not texts:
+            return []
+        cut, start = islice((c for c in map(chr, self.CUTS) if not any(c in t for t in texts)), 2)
+        marked = pa.array(["".join([start + cut + self._with_cuts(t, cut) + cut for t in texts])], pa.large_string())
+        marked = pc.replace_substring_regex(marked, self.MARKS_AFTER_WORD, rf"\1{cut}\2")
+        chunks = pc.split_pattern(marked, cut).values.dictionary_encode()
+        at = chunks.indices.to_numpy()  # 0 where a text starts
+        distinct = chunks.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = [b"", *self.table.ids(distinct[1:])]
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        found = np.frombuffer(b"".join(ids), "<u4")[places((np.cumsum(sizes) - sizes)[at], sizes[at])]
+        edges = [*(4 * np.cumsum(sizes[at])[at == 0]).tolist(), 4 * len(found)]
+        data = found.tobytes()
+        return [data[a:b] for a, b in zip(edges, edges[1:])]
+
+    def _with_cuts(self, text: str, cut: str) -> str:
+        """``text`` with ``cut`` between its chunks."""
+        if ODD_SPACING.search(text) or text[:1] == " " or text[-1:] == " ":
+            return BETWEEN_WORDS.sub(cut, text)
+        return text.replace(" ", cut + " ")
+
     def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
-        parts = []
-        for chunk in chunks:
-            stem = chunk.rstrip(self.MARKS)
-            parts.append([stem, chunk[len(stem):]] if stem != chunk and stem[-1:].isalnum() else [chunk])
-        return self.stems.encode(parts)
-
-    def _encode_stems(self, stems: list[str]) -> list[bytes]:
-        joins = [len(s) > 1 and s[0] == " " and not s[1].isspace() and not s[-1].isspace() for s in stems]
-        spaced = [s for s, j in zip(stems, joins) if j]
+        joins = [len(s) > 1 and s[0] == " " and not s[1].isspace() and not s[-1].isspace() for s in chunks]
+        spaced = [s for s, j in zip(chunks, joins) if j]
         groups = [spaced[i:i + self.TOGETHER] for i in range(0, len(spaced), self.TOGETHER)]
         encode = lambda texts: [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         found = []
@@ -101,7 +122,7 @@ class ByteEncoder:
             ends = np.searchsorted(np.cumsum(self.bytes_of[ids]), np.cumsum([len(s.encode()) for s in group])) + 1
             data, edges = packed(ids), [0, *(4 * ends).tolist()]
             found.extend(data[a:b] for a, b in zip(edges, edges[1:]))
-        found, others = iter(found), map(packed, encode([s for s, j in zip(stems, joins) if not j]))
+        found, others = iter(found), map(packed, encode([s for s, j in zip(chunks, joins) if not j]))
         return [next(found if j else others) for j in joins]
 
 
@@ -111,7 +132,7 @@ def byte_bpe(path: str) -> ByteEncoder:
 
 
 def encode_byte_bpe(path: str, texts: list[str]) -> list[bytes]:
-    return byte_bpe(path).table.encode([words_with_space(t) for t in texts])
+    return byte_bpe(path).encode(texts)
 
 
 MARK = "▁"
