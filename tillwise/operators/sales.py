@@ -16,7 +16,9 @@ from tillwise.functions.numeric import round_half_up
 from tillwise.functions.text import like_any
 from tillwise.functions.timeofday import day_of_week, hour_of
 from tillwise.operators.items import most_frequent
+from tillwise.operators.joins import broadcast_if_small
 from tillwise.sources.schemas import MONEY
+from tillwise.sources.storage import materialize
 
 DEFAULT_PROMO_PATTERNS = ("%2+1%", "%3+2%", "%1+1%", "%BUNDLE%")
 DEFAULT_FIND_PATTERNS = ("%2+1%", "%3+2%")
@@ -353,13 +355,16 @@ def bill_value_histogram(staged: DataFrame, bins: int = 50) -> DataFrame:
 
 
 def smallest_bill_lines(staged: DataFrame) -> DataFrame:
-    """Every line of each site's lowest-value bill (ties to the smallest bill number)."""
+    """Every line of each site's lowest-value bill (ties to the smallest bill number).
+
+    The chosen bills, one a site, are stored first: the lines then meet them without a shuffle.
+    """
     per_bill = staged.groupBy("site_id", "bill_number").agg(
         F.coalesce(money_sum("total"), F.lit(0)).alias("bill_value"))
     smallest = per_bill.groupBy("site_id").agg(
         F.min(F.struct("bill_value", "bill_number")).alias("b")
     ).select("site_id", F.col("b.bill_number").alias("bill_number"), F.col("b.bill_value").alias("bill_value"))
-    return staged.join(smallest, ["site_id", "bill_number"]).select(
+    return staged.join(broadcast_if_small(materialize(smallest)), ["site_id", "bill_number"]).select(
         "site_id", "bill_number", "date", F.col("item_desc").alias("item_name"), "quantity",
         "rate", "total", as_double(F.col("bill_value")).alias("bill_value"))
 

@@ -97,9 +97,9 @@ def approx_slot_demand(spark: SparkSession, base_dir: str) -> DataFrame:
     return demand.approx_demand_by_slot(staged(spark, base_dir))
 
 
-def ingredient_demand(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Weekly ingredient demand per site and ingredient (not written)."""
-    dim = broadcast_if_small(item_dimension(spark, base_dir))
+def ingredient_demand(spark: SparkSession, base_dir: str, dim: DataFrame | None = None) -> DataFrame:
+    """Weekly ingredient demand per site and ingredient (not written); ``dim`` saves building the item dimension."""
+    dim = broadcast_if_small(dim or item_dimension(spark, base_dir))
     recipes = broadcast_if_small(read_table(spark, base_dir, "recipe_lines"))
     ingredients = broadcast_if_small(read_table(spark, base_dir, "ingredients"))
     usage = demand.weekly_usage(demand.weekly_item_sales(staged(spark, base_dir)), dim, recipes)

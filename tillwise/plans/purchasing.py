@@ -14,18 +14,18 @@ from tillwise.sources.storage import table_location
 from tillwise.sources.tables import read_table
 
 
-def checked_order(spark: SparkSession, base_dir: str) -> DataFrame:
+def checked_order(spark: SparkSession, base_dir: str, dim: DataFrame | None = None) -> DataFrame:
     """Weekly demand with stock inputs, pre-check and pack counts (one row per site-ingredient)."""
     inputs = purchasing.stock_inputs(
-        ingredient_demand(spark, base_dir),
+        ingredient_demand(spark, base_dir, dim),
         read_table(spark, base_dir, "stock_capacity"),
         read_table(spark, base_dir, "stock_counts"),
     )
     return purchasing.order_quantities(inputs)
 
 
-def order_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return purchasing.purchase_order(checked_order(spark, base_dir))
+def order_lines(spark: SparkSession, base_dir: str, dim: DataFrame | None = None) -> DataFrame:
+    return purchasing.purchase_order(checked_order(spark, base_dir, dim))
 
 
 def purchase_order(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -68,15 +68,16 @@ def supplier_concentration(spark: SparkSession, base_dir: str) -> DataFrame:
     return purchasing.supplier_concentration(named_order(spark, base_dir))
 
 
-def ingredient_category(spark: SparkSession, base_dir: str) -> DataFrame:
-    items = item_dimension(spark, base_dir).select("item_id", "category")
+def ingredient_category(spark: SparkSession, base_dir: str, dim: DataFrame | None = None) -> DataFrame:
+    items = (dim or item_dimension(spark, base_dir)).select("item_id", "category")
     return purchasing.ingredient_category(read_table(spark, base_dir, "recipe_lines"),
                                           broadcast_if_small(items))
 
 
 def spend_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
-    return purchasing.spend_by_category(order_lines(spark, base_dir),
-                                        ingredient_category(spark, base_dir))
+    dim = item_dimension(spark, base_dir)
+    return purchasing.spend_by_category(order_lines(spark, base_dir, dim),
+                                        ingredient_category(spark, base_dir, dim))
 
 
 def order_with_lead_times(spark: SparkSession, base_dir: str,
