@@ -75,6 +75,16 @@ def test_a_failing_host_takes_its_documents_along(spark):
     assert all(got[100 + i] for i in range(90)) and got[500]
 
 
+def test_a_failing_document_of_an_ordinary_host_is_dropped(spark):
+    """Made up for the test: junk of symbols or repeated lines among plain texts."""
+    good = " ".join(f"word{i}" for i in range(80))
+    symbols, lines = good.replace(" ", " # "), good + "\nsame line" * 5
+    rows = [(i, (symbols, lines, "short")[i // 10 % 3] if i % 10 == 0 else good, f"host{i % 3}") for i in range(300)]
+    got = judge_hosts(with_text_counts(spark.createDataFrame(rows, "doc_id long, text string, source string"))).collect()
+    assert any(r["rule_failed"] and not r["base_failed"] for r in got)
+    assert all(r["kept"] == (r["doc_id"] % 10 > 0) for r in got)
+
+
 def brute_fingerprint(text, shingle=3):
     folded = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
     w = re.findall(WORD, folded)

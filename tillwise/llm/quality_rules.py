@@ -15,6 +15,7 @@ BLANKS = " \t\n\x0b\f\r"
 BLANK_CLASS = r"[ \t-\r]"
 POSITION_BITS = 28
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+OWN_FAILURE_ODDS = 500.0  # half of all junk fails the rules beyond the base ones, and under one in a thousand good documents
 
 
 def repeat_positions(shared: Column, words: Column) -> Column:
@@ -74,9 +75,11 @@ def judge_hosts(counted: DataFrame, host: str = "source", reject_rate: float = 0
     ``base_failed``: under 50 words, or over half of the words in repeated runs.
     ``rule_failed``: that, or over one symbol in three words, or over one repeated line
     in thirty words. A host's failure rate is shrunk towards that of all hosts by a beta prior
-    fitted to their rates, so a host with few documents is not judged by chance. A document is
-    kept unless it fails the base rules or its host's rate reaches ``reject_rate``. A null
-    host is a host of its own. Columns named like the results are replaced.
+    fitted to their rates, so a host with few documents is not judged by chance. That rate is
+    the chance that a document is junk; failing a rule multiplies its odds by
+    ``OWN_FAILURE_ODDS``. A document is kept unless it fails the base rules or its chance reaches
+    ``reject_rate``. So one that fails another rule stays only where hardly any document fails.
+    A null host is a host of its own. Columns named like the results are replaced.
     """
     base = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     more = (3 * F.col("n_symbols") > F.col("n_words")) | (30 * F.col("n_dup_lines") > F.col("n_words"))
@@ -89,5 +92,7 @@ def judge_hosts(counted: DataFrame, host: str = "source", reject_rate: float = 0
     strength = min(max(mean * (1 - mean) / max(prior["spread"] or 0.0, 1e-9) - 1, 1.0), 1e6)
     shrunk = (F.col("_failed") + mean * strength) / (F.col("_n") + strength)
     hosts = hosts.select("_host", shrunk.alias("host_failure_rate"))
+    rate = F.col("host_failure_rate")
+    junk = F.when(F.col("rule_failed"), OWN_FAILURE_ODDS * rate / (OWN_FAILURE_ODDS * rate + 1 - rate)).otherwise(rate)
     return rows.join(hosts, F.col(host).eqNullSafe(F.col("_host"))).drop("_host").withColumn(
-        "kept", ~F.col("base_failed") & (F.col("host_failure_rate") < reject_rate))
+        "kept", ~F.col("base_failed") & (junk < reject_rate))
