@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from tillwise.llm import embeddings
+from tillwise.llm import embeddings, toxicity
 from tillwise.llm.additive_model import fit
 from tillwise.llm.quality_model import learn_quality, score_quality
 from tillwise.llm.toxicity import learn_toxicity, score_toxicity
@@ -63,6 +63,26 @@ def test_toxicity_on_held_out_texts(spark, labelled):
     assert all(r["score"] < 0.01 for r in score_toxicity(learn, clean).collect())
 
 
+def test_rare_insults_outside_the_fitted_sample_are_found(spark, monkeypatch):
+    """Made up for the test: one insult in most toxic texts, and rare ones in four texts each."""
+    monkeypatch.setattr(toxicity, "TOXIC_DOCUMENTS", 60)
+    monkeypatch.setattr(toxicity, "UNLABELLED_DOCUMENTS", 200)
+    rare = [f"{a}{b}" for a in ("quib", "vorz", "jask", "wump", "zilf") for b in ("ax", "uk")]
+    rows = []
+    for i, text, _, _ in made_up_texts(2400, 3):
+        words = text.lower().replace("!!", "").replace("grobbel", "taka").replace("snarf", "taka").split()
+        if i % 5 == 0:
+            words[::20] = [rare[i // 5 % 10] if i // 5 < 40 else "grobbel"] * len(words[::20])
+        rows.append((i, " ".join(words), int(i % 5 == 0)))
+    learn = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    model = learn_toxicity(learn.select("doc_id", "text"), learn.select("doc_id", "label"))
+    plain = rows[1][1].split()
+    new = spark.createDataFrame([(k, " ".join(plain[:30] + [w] * 4 + plain[30:])) for k, w in enumerate(rare)] + [(99, rows[1][1])],
+                                "doc_id long, text string")
+    found = {r["doc_id"]: r["score"] >= 0.3 for r in score_toxicity(new, model).collect()}
+    assert found == {k: k < 99 for k in found}
+
+
 @pytest.mark.parametrize("cell,block", [(2000, 4096), (30, 20)])
 def test_similar_vectors_equal_brute_force(spark, monkeypatch, cell, block):
     monkeypatch.setattr(embeddings, "CELL_VECTORS", cell)

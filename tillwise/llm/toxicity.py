@@ -4,7 +4,9 @@ Most text carries no label, and absence of a toxic label proves nothing. So the
 minimise the non-negative positive-unlabelled risk: with the share p of toxic
 documents known, the loss of calling unlabelled text clean is corrected by the part that
 its hidden toxic documents contribute, and the corrected part is kept from
-falling below zero. Inputs are words and word beginnings that mark toxic documents.
+falling below zero. Inputs are words and word beginnings that mark toxic documents,
+chosen by counts over the whole corpus. The most telling ones have a weight each; all
+share one for how much their counts say, so rare ones need not be in the fitted sample.
 """
 
 from __future__ import annotations
@@ -22,8 +24,9 @@ from tillwise.llm.textbytes import RunningHash, lay_out_bytes
 
 TOXIC_DOCUMENTS = 4_000
 UNLABELLED_DOCUMENTS = 8_000
-MARKERS = 512
-LEAST_SHARE = 0.02  # of the toxic documents that a marker must occur in
+OWN_WEIGHTS = 512    # markers with a weight of their own
+LEAST_TOXIC = 3      # toxic documents that a marker must occur in
+LEAST_EVIDENCE = 8   # log of how much likelier its count is in toxic documents than by chance
 SHORT_WORDS = 50   # shorter texts count as this long
 MOST_DENSE = 3.0   # per hundred words; more makes no difference
 BEGINNINGS = (4, 5, 6, 7)  # bytes
@@ -112,26 +115,33 @@ def fit_unlabelled(x: np.ndarray, toxic: np.ndarray, prior: float, seed: int, st
     return parameters[:-1], float(parameters[-1])
 
 
-def choose_markers(counts: DataFrame, toxic: int, other: int, prior: float) -> np.ndarray:
-    """The words and beginnings that tell toxic documents best from clean ones.
+def choose_markers(counts: DataFrame, toxic: int, other: int, prior: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words and beginnings that toxic documents hold more often than chance explains.
 
-    Their rate in clean text is the rate in unlabelled text less what hidden toxic
-    documents add to it.
+    Returns their sorted hashes, the log of how much likelier toxic documents hold each, and
+    the positions of the ``OWN_WEIGHTS`` most telling ones. Their rate in clean text is the
+    rate in unlabelled text less what hidden toxic documents add to it.
     """
     rate, mixed = F.col("toxic") / toxic, F.col("other") / other
     clean = F.greatest((mixed - prior * rate) / (1 - prior), F.lit(0.0)) + 0.5 / other
-    best = counts.where(F.col("toxic") >= max(3, LEAST_SHARE * toxic)).withColumn("gain", F.col("toxic") * F.log(rate / clean)).where(rate > 3 * clean)
-    rows = best.orderBy(F.desc("gain"), "hash").limit(MARKERS).collect()
-    return np.sort(np.array([r["hash"] for r in rows], np.int64).view(np.uint64))
+    telling = counts.where(F.col("toxic") >= LEAST_TOXIC).select("hash", "toxic", rate.alias("rate"), clean.alias("clean")).where("rate > 3 * clean")
+    telling = telling.select("hash", F.log(F.col("rate") / F.col("clean")).alias("strength"), "toxic", (toxic * F.col("clean")).alias("chance"))
+    telling = telling.withColumn("gain", F.col("toxic") * F.col("strength") - F.col("toxic") + F.col("chance"))
+    rows = telling.where(F.col("gain") >= LEAST_EVIDENCE).select("hash", "strength", "gain").toPandas()
+    hashes = rows["hash"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(hashes)
+    gain = rows["gain"].to_numpy(np.float64)[order]
+    return hashes[order], rows["strength"].to_numpy(np.float64)[order], np.sort(np.argsort(-gain, kind="stable")[:OWN_WEIGHTS])
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit to ``docs(doc_id, text)``, taking from ``labels(doc_id, label)`` which ones are toxic (1).
 
     All of ``docs`` may serve as unlabelled text, so pass only what may be learned from. The
-    share of toxic documents is that among the labels. At most ``TOXIC_DOCUMENTS`` and
-    ``UNLABELLED_DOCUMENTS`` are used, chosen by a hash of their id, so the fit needs the
-    same memory on any corpus. Without a toxic document every text scores 0.
+    share of toxic documents is that among the labels. Markers are counted over all documents.
+    Their weights are fitted to at most ``TOXIC_DOCUMENTS`` and ``UNLABELLED_DOCUMENTS``,
+    chosen by a hash of their id, so the fit needs the same memory on any corpus. Without a
+    toxic document every text scores 0.
     """
     labels = labels.where("doc_id IS NOT NULL AND label IN (0, 1)")
     prior = labels.agg(F.avg("label")).first()[0] or 0.0
@@ -144,7 +154,12 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros((1, 0)), np.array([-30.0]))
     prior = min(max(prior, 0.001), 0.9)
 
+    # Stored, so that the join knows how few the ids are and does not shuffle the texts.
+    confirmed = stored(labels.where("label = 1").select("doc_id").distinct()).withColumn("toxic", F.lit(True))
+    flagged = docs.select("doc_id", "text").join(confirmed, "doc_id", "left").select(F.coalesce("toxic", F.lit(False)).alias("toxic"), "text")
+
     def tally(batches):
+        """Documents per hash: confirmed toxic ones, and all of them as unlabelled text."""
         for batch in batches:
             flags = batch.column("toxic").to_numpy(zero_copy_only=False)
             for first, texts in text_chunks(batch.column("text").to_pylist()):
@@ -158,11 +173,13 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
                     marked = np.add.reduceat(flags[first + text].astype(np.int64), start)
                     total = np.diff(np.append(start, len(text)))
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(hashes[start].view(np.int64)), pa.array(marked), pa.array(total - marked)], ["hash", "toxic", "other"])
+                        [pa.array(hashes[start].view(np.int64)), pa.array(marked), pa.array(total)], ["hash", "toxic", "other"])
 
-    counts = sample.mapInArrow(tally, "hash long, toxic long, other long").groupBy("hash").agg(
+    counts = flagged.mapInArrow(tally, "hash long, toxic long, other long").groupBy("hash").agg(
         F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
-    model = ToxicityModel(choose_markers(counts, sizes[True], max(sizes.get(False, 0), 1), prior), np.zeros((1, 0)), np.zeros(1))
+    totals = flagged.agg(F.count_if("toxic").alias("toxic"), F.count("*").alias("other")).first()
+    markers, strength, own = choose_markers(counts, totals["toxic"], totals["other"], prior)
+    model = ToxicityModel(markers, np.zeros((1, 0)), np.zeros(1))
 
     def locate(batches):
         for batch in batches:
@@ -174,11 +191,18 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
                      pa.ListArray.from_arrays(edges, pa.array(density))], ["toxic", "markers", "densities"])
 
     rows = sample.mapInArrow(locate, "toxic boolean, markers array<int>, densities array<double>").collect()
-    x = np.zeros((len(rows), len(model.markers)), np.float32)
+    x = np.zeros((len(rows), len(own) + 1), np.float32)
+    column = np.full(len(markers), -1)
+    column[own] = np.arange(len(own))
+    share = strength / max(strength.max(initial=0), 1)
     for i, row in enumerate(rows):
-        x[i, row["markers"]] = row["densities"]
+        marker, density = np.array(row["markers"], np.int64), np.array(row["densities"])
+        single = column[marker] >= 0
+        x[i, column[marker[single]]] = density[single]
+        x[i, -1] = share[marker] @ density
     fitted = [fit_unlabelled(x, np.array([r["toxic"] for r in rows]), prior, seed) for seed in range(CLASSIFIERS)]
-    model.weights, model.biases = np.stack([w for w, _ in fitted]), np.array([b for _, b in fitted])
+    model.weights, model.biases = np.stack([w[-1] * share for w, _ in fitted]), np.array([b for _, b in fitted])
+    model.weights[:, own] += np.stack([w[:-1] for w, _ in fitted])
     return model
 
 
