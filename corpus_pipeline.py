@@ -40,12 +40,15 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, source: str) -> Da
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Keep the document with the smallest id of each SimHash group.
 
-    Rows that repeat an id are one document. Documents without an id cannot be named as
-    copies and stay.
+    Rows that repeat an id and its text are one document; different texts under one id are
+    judged apart. Documents without an id cannot be named as copies and stay.
     """
-    groups = near_duplicates(docs.select("doc_id", "text"), shingle=3, distance=2)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).union(docs.where("doc_id IS NULL"))
+    keyed = docs.withColumn("_text_key", F.xxhash64("text"))
+    name = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "_text_key"))
+    groups = near_duplicates(keyed.select(name.alias("doc_id"), "text"), shingle=3, distance=2)
+    first = groups.where("doc_id = component_id").select("doc_id.*").distinct()
+    kept = keyed.join(first, ["doc_id", "_text_key"], "left_semi").dropDuplicates(["doc_id", "_text_key"])
+    return kept.drop("_text_key").union(docs.where("doc_id IS NULL"))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:

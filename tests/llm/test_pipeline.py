@@ -24,3 +24,10 @@ def test_stages_accept_an_empty_table(spark, data_dir):
     empty = scan(spark, source, "documents").limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, empty, source).count() == 0
+
+
+def test_different_texts_of_one_id_are_judged_apart(spark):
+    one, other = (" ".join(f"{w}{i}" for i in range(90)) for w in ("tea", "cup"))
+    rows = [(1, one), (1, other), (1, other), (2, one), (3, other), (None, one)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, one), (1, other), (None, one)], key=str)
