@@ -109,3 +109,14 @@ def test_similar_vectors_equal_brute_force(spark, monkeypatch, cell, block):
         assert found["kept"] == (found["component_id"] == row[0])
     for odd in (240, 400, 401, 402, 403, 404):
         assert (got[odd]["n_links"], got[odd]["component_id"], got[odd]["kept"]) == (0, odd, True)
+
+
+def test_different_vectors_of_one_id_keep_their_links(spark):
+    near = lambda k, turn: [float(k == j) + turn * (j == 5) for j in range(6)]
+    rows = [(7, near(0, 0.0)), (7, near(0, 0.1)), (7, near(1, 0.0)), (8, near(1, 0.1)), (None, near(2, 0.0)), (None, near(2, 0.1)),
+            (None, near(3, 0.0)), (9, near(3, 0.1)), (None, near(4, 0.0))]
+    table = spark.createDataFrame([(i, v, 1) for i, v in rows], "vec_id long, embedding array<float>, label int")
+    got = [tuple(r) for r in embeddings.similar_vectors(table).collect()]
+    expected = [(7, 1, 7, True)] * 3 + [(8, 1, 7, False)] + [(None, 1, None, True)] * 2 + [
+        (None, 1, 9, False), (9, 1, 9, True), (None, 0, None, True)]
+    assert sorted(got, key=str) == sorted(expected, key=str)

@@ -82,14 +82,16 @@ def similar_vectors(vectors: DataFrame, similarity: float = 0.93) -> DataFrame:
     least ``similarity`` (above 0). A null label, and a vector that is null, empty, zero or
     holds a null or a non-finite component, links with nothing. ``component_id`` is the smallest
     ``vec_id`` reachable over links, and only that vector of a group is ``kept``.
-    Vectors of different lengths are not compared.
+    Vectors of different lengths are not compared. Different vectors that share an id, or
+    have none, link like any others; in a group without any id all are kept.
     """
     rows = vectors.select("vec_id", "embedding", "label")
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
     usable = F.coalesce(finite & F.exists("embedding", lambda x: x != 0) & F.col("label").isNotNull(), F.lit(False))
     rows = stored(rows.withColumn("usable", usable))
     distinct = stored(rows.where("usable").groupBy("label", "embedding").agg(
-        F.min("vec_id").alias("id"), F.count("*").alias("copies")).withColumn("size", F.size("embedding")))
+        F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")).withColumns(
+            {"size": F.size("embedding"), "id": F.monotonically_increasing_id()}))
 
     found = None
     for (size, total) in distinct.groupBy("size").count().collect():  # embedding models in the table, mostly one
@@ -101,17 +103,19 @@ def similar_vectors(vectors: DataFrame, similarity: float = 0.93) -> DataFrame:
     groups = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
     groups = groups.withColumnRenamed("node", "id")
     counted = found.groupBy("id").agg(F.sum("links").alias("links"))
-    known = stored(distinct.join(counted, "id", "left").join(groups, "id", "left").select(
-        "label", "embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        F.coalesce("component", "id").alias("component_id")))
+    member = stored(distinct.join(counted, "id", "left").join(groups, "id", "left").select(
+        "label", "embedding", "vec_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        F.coalesce("component", "id").alias("component")))
+    named = member.groupBy("component").agg(F.min("vec_id").alias("component_id"))
+    known = stored(member.drop("vec_id").join(named, "component").drop("component"))
     joined = rows.where("usable").join(known, ["label", "embedding"]).select("vec_id", "n_links", "component_id")
     alone = rows.where("not usable").select("vec_id", F.lit(0).cast("long"), "vec_id")
-    return joined.union(alone).withColumn("kept", F.col("vec_id") == F.col("component_id"))
+    return joined.union(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
 def links_of_size(distinct: DataFrame, total: int, similarity: float) -> DataFrame:
     """``id, links, root`` for distinct vectors of one length; an id may have several rows to sum."""
-    sample = distinct.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("embedding").toPandas()
+    sample = distinct.orderBy(F.xxhash64("label", "embedding")).limit(SAMPLE).select("embedding").toPandas()
     cells = min(MAX_CELLS, split_counts(total, CELL_VECTORS))
     centres = spherical_kmeans(unit(np.stack(sample["embedding"])), cells)
 
