@@ -6,7 +6,7 @@ import random
 import numpy as np
 
 from tillwise.llm.chunk_table import encode_byte_bpe, piece_encoder
-from tillwise.llm.packing import best_fit, empty_underfull, pack_sequences, token_pieces
+from tillwise.llm.packing import best_fit, empty_underfull, least_sequences, pack_sequences, token_pieces
 from tillwise.llm.pieces import encode_pieces
 from tillwise.llm.repair import compress, expand
 from tillwise.llm.token_files import document_ids, read_token_files, write_token_files
@@ -94,3 +94,14 @@ def test_local_search_empties_sequences():
     assert sorted(i for b in packed for i in b) == list(range(400))
     assert len(packed) <= 1.02 * sum(lengths) / 100 + 1
     assert best_fit([], 100) == []
+
+
+def test_local_search_goes_on_after_a_stuck_sequence():
+    rng = random.Random(600)
+    lengths = [rng.randint(300, 700) for _ in range(300)]
+    start = best_fit(lengths, 2048)
+    packed = empty_underfull([list(b) for b in start], lengths, 2048)
+    assert sorted(i for b in packed for i in b) == list(range(300))
+    assert all(sum(lengths[i] for i in b) <= 2048 for b in packed)
+    assert least_sequences(lengths, 2048) <= len(packed) < len(start)
+    assert least_sequences([700] * 10 + [1100] * 3, 2048) == 7  # three pairs of 1100 and 700, then two of 700 each

@@ -99,20 +99,41 @@ def best_exchange(giver: list[int], taker: list[int], free: int, lengths: list[i
     return best
 
 
+def least_sequences(lengths: list[int], capacity: int) -> int:
+    """A number of sequences that no packing can go below.
+
+    Besides the total length, it counts items that only so many of fit together: those over
+    a half, a third and so on, by dual feasible functions.
+    """
+    sizes = np.array(lengths, np.int64)
+    least = -(-int(sizes.sum()) // capacity)
+    for k in range(1, 21):
+        parts, rest = np.divmod((k + 1) * sizes, capacity)
+        total = int(np.where(rest == 0, parts * k, parts * (k + 1)).sum())
+        least = max(least, -(-total // (k * (k + 1))))
+    return least
+
+
 def empty_underfull(bins: list[list[int]], lengths: list[int], capacity: int) -> list[list[int]]:
-    """Empty the least filled sequences into the free places of the others while that works."""
+    """Empty the least filled sequences into the free places of the others while that works.
+
+    One that cannot be emptied is set aside until another one was; the search ends when
+    none of the underfull sequences can be, or no packing could have fewer.
+    """
     fill = [sum(lengths[i] for i in b) for b in bins]
-    least = -(-sum(fill) // capacity)
+    least = least_sequences(lengths, capacity)
     underfull = sorted((i for i, f in enumerate(fill) if f < capacity), key=fill.__getitem__, reverse=True)
-    alive = len(bins)
+    alive, stuck = len(bins), set()
     while alive > least and len(underfull) > 1:
-        giver = underfull.pop()
+        giver = next((i for i in reversed(underfull) if i not in stuck), None)
+        if giver is None:
+            break
         moved = True
         while bins[giver] and moved:
             moved = False
             for taker in underfull:
                 free = capacity - fill[taker]
-                if not free or fill[taker] < fill[giver]:
+                if taker == giver or not free or fill[taker] < fill[giver]:
                     continue
                 gain, out, into = best_exchange(bins[giver], bins[taker], free, lengths)
                 if gain:
@@ -124,9 +145,11 @@ def empty_underfull(bins: list[list[int]], lengths: list[int], capacity: int) ->
                     if not bins[giver]:
                         break
         if bins[giver]:
-            break
-        alive -= 1
-        underfull = [i for i in underfull if fill[i] < capacity]
+            stuck.add(giver)
+        else:
+            alive -= 1
+            stuck.clear()
+        underfull = [i for i in underfull if bins[i] and fill[i] < capacity]
         underfull.sort(key=fill.__getitem__, reverse=True)
     return [b for b in bins if b]
 
