@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillwise.llm.common import scan
 from tillwise.llm.embeddings import similar_vectors
+from tillwise.llm.main_text import extract_main_text
 from tillwise.llm.packing import pack_sequences, token_pieces
 from tillwise.llm.passages import remove_repeated_passages
 from tillwise.llm.pieces import encode_pieces
@@ -104,3 +105,9 @@ def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
     """What is left of every document once passages of 35 words that occur elsewhere are removed."""
     cleaned = remove_repeated_passages(scan(spark, source, "documents", "doc_id", "text"))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def main_texts(spark: SparkSession, source: str) -> DataFrame:
+    """Main text of every crawled page and its length in code points."""
+    found = extract_main_text(scan(spark, source, "pages", "page_id", "url", "html")).withColumnRenamed("main_text", "text")
+    return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
