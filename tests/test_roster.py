@@ -1,4 +1,4 @@
-"""Roster heuristic: clean audits on a feasible fixture, and cost against exhaustive search."""
+"""Chosen rosters: clean audits on a feasible fixture, and cost against exhaustive search."""
 
 import datetime as dt
 import itertools
@@ -57,4 +57,4 @@ def test_cost_close_to_exhaustive_optimum(spark):
     got = shifts.join(staff, "staff_id").agg(F.sum(F.col("worked_slots") * 0.5 * F.col("hourly_rate"))).first()[0]
     schedule = roster.expand_schedule(shifts, config).select("staff_id", "date", "slot_pos")
     assert roster_reports.coverage_violations(schedule, demand, staff).count() == 0
-    assert best is not None and got <= best * 1.35
+    assert best is not None and got <= best * 1.05

@@ -1,41 +1,26 @@
-"""Roster assignment as greedy set covering over legal shift shapes, run as Spark rounds.
-
-Coverage links people within a day; hour limits link days within a person. The
-heuristic advances every site and date at once:
-
-1. **Cover.** Each round, every (site, date) with unmet demand picks one move:
-   a shift for someone not yet working that day, or a longer legal shape that
-   contains someone's current shift. Moves are scored by newly covered slots
-   per unit of added wage (people still below their floor count at half their
-   rate, since those hours are paid anyway); ties prefer shifts without a break
-   and fewer added hours. A running sum per person drops picks that would pass
-   the hour cap; they compete again next round. Rounds stop when nothing is
-   picked.
-2. **Top up.** People below their leave-adjusted floor get one more shift per
-   round on a free day, the one closest to their deficit that covers the most
-   remaining need, within the cap.
-
-State between rounds is the set of chosen shifts (one row per person-day),
-checkpointed each round so lineage stays short and a lost executor recomputes
-one round, not all of them. The candidate table is checkpointed once. The
-driver only sees one count per round. This is a heuristic: it does not promise
-an optimality gap; :func:`roster_status` reports the gap to a lower bound.
+"""Roster assignment: low-cost legal shifts that cover demand at every site of the chain.
+
+Coverage links people within a day, hour limits link the days of a person, and nothing links
+sites. So each site is one group of a Spark job, and its shifts are chosen by prices
+(:mod:`tillwise.operators.shift_prices`). Least possible shortfalls ignore hour limits, so
+there every site and date is a group of its own. A group's size is that of a site's staff.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.config import STAFFING, StaffingConfig
 from tillwise.functions.timeofday import format_hms, slot_start_seconds
-from tillwise.operators.joins import BROADCAST_MAX_ROWS
+from tillwise.operators.shift_prices import Site, choose_shifts, least_shortfall, slot_matrix
 from tillwise.operators.staffing import bit
 from tillwise.sources.storage import materialize
 
 _SHIFT_COLS = ["site_id", "staff_id", "date", "first_slot", "last_slot", "break_slot",
                "worked_slots", "mask"]
-_NO_RATE = 1.0e6   # a person without a wage rate is used only when nobody else fits
 
 
 def expand_schedule(shifts: DataFrame, config: StaffingConfig = STAFFING) -> DataFrame:
@@ -47,106 +32,24 @@ def expand_schedule(shifts: DataFrame, config: StaffingConfig = STAFFING) -> Dat
                     format_hms(slot_start_seconds(F.col("slot_pos"))).alias("slot_start")))
 
 
-def unmet_masks(demand: DataFrame, shifts: DataFrame, config: StaffingConfig = STAFFING) -> DataFrame:
-    """(site_id, date, need): bit p set where fewer people are assigned than required."""
-    assigned = (expand_schedule(shifts, config).groupBy("site_id", "date", "slot_pos")
-                .agg(F.count(F.lit(1)).alias("assigned")))
-    short = (demand.join(assigned, ["site_id", "date", "slot_pos"], "left")
-             .where(F.col("required") > F.coalesce("assigned", F.lit(0))))
-    return short.groupBy("site_id", "date").agg(F.bit_or(bit(F.col("slot_pos"))).alias("need"))
-
-
-def hours_used(shifts: DataFrame, config: StaffingConfig = STAFFING) -> DataFrame:
-    return shifts.groupBy("staff_id").agg(
-        (F.sum("worked_slots") * F.lit(config.slot_hours)).alias("used"))
-
-
-def _limits(shifts: DataFrame, limits: DataFrame, config: StaffingConfig,
-            small: bool = False) -> DataFrame:
-    """Per person: floor, cap, hours used so far and an effective rate for scoring.
-
-    One row per row of ``limits``; ``small`` says ``limits`` passed the broadcast
-    size check, so the result is broadcast to the candidate side of each round.
-    """
-    state = (limits.join(hours_used(shifts, config), "staff_id", "left")
-             .withColumn("used", F.coalesce("used", F.lit(0.0)))
-             .withColumn("rate_eff", F.coalesce("hourly_rate", F.lit(_NO_RATE))
-                         * F.when(F.col("used") < F.col("floor_hours"), 0.5).otherwise(1.0)))
-    return F.broadcast(state) if small else state
-
-
-def _people_fit_broadcast(limits: DataFrame) -> bool:
-    return limits.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS
-
+def _grouped(df: DataFrame, *keys: str):
+    """Groups dealt to a fixed number of tasks: they are small in bytes but take seconds each."""
+    return df.repartition(2 * df.sparkSession.sparkContext.defaultParallelism, *keys).groupBy(*keys)
 
-def _within_cap(picks: DataFrame, order: list[Column], config: StaffingConfig) -> DataFrame:
-    """Keep picks whose running added hours per person stay within the cap.
 
-    The window holds one person's picks of one round (at most one per date).
-    """
-    w = Window.partitionBy("staff_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return (picks.withColumn("run_hours", F.col("used") + F.sum("add_hours").over(w))
-            .where(F.col("run_hours") <= F.col("cap_hours") + config.tolerance))
-
-
-def _cover_round(candidates: DataFrame, shifts: DataFrame, demand: DataFrame,
-                 limits: DataFrame, config: StaffingConfig, small: bool = False) -> DataFrame:
-    """One pick per (site, date): a new shift for someone free that day, or a longer
-    legal shape that contains someone's current shift. Returns the new shift rows."""
-    need = unmet_masks(demand, shifts, config)
-    state = _limits(shifts, limits, config, small)
-    current = shifts.select("staff_id", "date", F.col("mask").alias("cur_mask"),
-                            F.col("worked_slots").alias("cur_worked"))
-    cur = F.coalesce(F.col("cur_mask"), F.lit(0).cast("long"))
-    add_hours = (F.col("worked_slots") - F.coalesce("cur_worked", F.lit(0))) * config.slot_hours
-    scored = (
-        candidates.join(need, ["site_id", "date"])
-        .join(current, ["staff_id", "date"], "left")
-        .where(F.col("cur_mask").isNull()
-               | ((F.col("mask").bitwiseAND(cur) == cur) & (F.col("mask") != cur)))
-        .withColumn("covered", F.bit_count(F.col("mask").bitwiseAND(F.col("need")).bitwiseAND(F.bitwise_not(cur))))
-        .where(F.col("covered") > 0)
-        .withColumn("add_hours", add_hours)
-        .join(state.select("staff_id", "used", "cap_hours", "rate_eff"), "staff_id")
-        .where(F.col("used") + F.col("add_hours") <= F.col("cap_hours") + config.tolerance)
-        .withColumn("value", F.col("covered") / (F.col("add_hours") * 2 * F.col("rate_eff")))
-    )
-    best = scored.groupBy("site_id", "date").agg(F.max(F.struct(
-        "value", "covered", F.col("break_slot").isNull().alias("whole"),
-        (-F.col("add_hours")).alias("lean"), F.col("staff_id"),
-        (-F.col("first_slot")).alias("nf"), (-F.col("last_slot")).alias("nl"), F.col("break_slot"),
-        F.col("worked_slots"), F.col("mask"), F.col("used"), F.col("cap_hours"),
-        F.col("add_hours"))).alias("b"))
-    picks = (best.select("site_id", "date", "b.*")
-             .withColumn("first_slot", -F.col("nf")).withColumn("last_slot", -F.col("nl")))
-    return _within_cap(picks, [F.col("value").desc(), F.col("date")], config).select(*_SHIFT_COLS)
-
-
-def _apply(shifts: DataFrame, picks: DataFrame) -> DataFrame:
-    """Replace or add each picked person-day shift."""
-    kept = shifts.join(picks.select("staff_id", "date"), ["staff_id", "date"], "left_anti")
-    return kept.unionByName(picks)
-
-
-def _topup_round(candidates: DataFrame, shifts: DataFrame, demand: DataFrame,
-                 limits: DataFrame, config: StaffingConfig, small: bool = False) -> DataFrame:
-    need = unmet_masks(demand, shifts, config)
-    state = _limits(shifts, limits, config, small).where(
-        F.col("used") < F.col("floor_hours") - config.tolerance)
-    busy = shifts.select("staff_id", "date")
-    deficit = F.col("floor_hours") - F.col("used")
-    scored = (
-        candidates.join(state.select("staff_id", "used", "floor_hours", "cap_hours"), "staff_id")
-        .join(busy, ["staff_id", "date"], "left_anti")
-        .where(F.col("used") + F.col("worked_slots") * config.slot_hours <= F.col("cap_hours") + config.tolerance)
-        .join(need, ["site_id", "date"], "left")
-        .withColumn("covered", F.coalesce(F.bit_count(F.col("mask").bitwiseAND(F.col("need"))), F.lit(0)))
-        .withColumn("miss", F.abs(F.col("worked_slots") * config.slot_hours - deficit))
-    )
-    best = scored.groupBy("staff_id").agg(F.min(F.struct(
-        "miss", (-F.col("covered")).alias("nc"), "date", "first_slot", "last_slot", "break_slot",
-        "site_id", "worked_slots", "mask")).alias("b"))
-    return best.select("staff_id", "b.*").select(*_SHIFT_COLS)
+def _site_arrays(options: pd.DataFrame, demand: pd.DataFrame, config: StaffingConfig) -> tuple[Site, np.ndarray]:
+    """The shift options and demand of a site as arrays, and the row of each option (person, day, shape)."""
+    people, person = np.unique(options["staff_id"], return_inverse=True)
+    day, days = pd.factorize(pd.concat([demand["date"], options["date"]]), sort=True)
+    shapes, shape = np.unique(options["mask"], return_inverse=True)
+    rows = np.full((len(people), len(days), len(shapes)), -1)
+    rows[person, day[len(demand):], shape] = np.arange(len(options))
+    required = np.zeros((len(days), config.slots_per_day))
+    required[day[:len(demand)], demand["slot_pos"]] = demand["required"]
+    limits = options.iloc[np.unique(person, return_index=True)[1]]
+    barred = np.where(rows < 0, np.inf, 0).astype(np.float32)
+    return Site(slot_matrix(shapes, config.slots_per_day), barred, required, *(limits[c].to_numpy(float) for c in (
+        "hourly_rate", "floor_hours", "cap_hours")), config.slot_hours, config.tolerance), rows
 
 
 def assign_roster(candidates: DataFrame, demand: DataFrame, limits: DataFrame,
@@ -156,67 +59,66 @@ def assign_roster(candidates: DataFrame, demand: DataFrame, limits: DataFrame,
 
     ``candidates`` comes from :func:`tillwise.operators.staffing.shift_candidates`;
     ``demand`` is dated demand; ``limits`` has staff_id, hourly_rate, floor_hours, cap_hours.
+    Caps always hold. Where not everything can be had, demand is covered before floors are
+    filled. People without a wage rate count as the dearest of their site. The same input
+    gives the same roster, which is computed once.
     """
-    spark = candidates.sparkSession
-    cands = materialize(candidates.select(*_SHIFT_COLS))
-    shifts = materialize(spark.createDataFrame([], cands.schema))
-    small = _people_fit_broadcast(limits)
-    for step in (_cover_round, _topup_round):
-        while True:  # every pick adds worked slots, so picks run out
-            picks = materialize(step(cands, shifts, demand, limits, config, small))
-            if picks.limit(1).count() == 0:
-                break
-            shifts = materialize(_apply(shifts, picks))
-    return shifts
-
-
-def coverage_shortfall(candidates: DataFrame, demand: DataFrame, staff: DataFrame,
-                       config: StaffingConfig = STAFFING) -> DataFrame:
-    """Unmet demand per slot after covering with legal shifts, floors and caps lifted.
-
-    Runs only the cover rounds, with no cap, so what remains unmet could not be
-    reached by any legal shift shape of the available people this greedy found.
+    options = candidates.select(*_SHIFT_COLS).join(
+        limits.select("staff_id", "hourly_rate", "floor_hours", "cap_hours"), "staff_id")
+
+    def choose(options: pd.DataFrame, demand: pd.DataFrame) -> pd.DataFrame:
+        if options.empty:
+            return options[_SHIFT_COLS]
+        options["hourly_rate"] = options["hourly_rate"].fillna(options["hourly_rate"].max()).fillna(1.0)
+        site, rows = _site_arrays(options, demand, config)
+        chosen = choose_shifts(site).chosen
+        person, day = np.nonzero(chosen >= 0)
+        return options.iloc[rows[person, day, chosen[person, day]]][_SHIFT_COLS]
+
+    needs = demand.select("site_id", "date", "slot_pos", "required")
+    return materialize(_grouped(options, "site_id").cogroup(_grouped(needs, "site_id")).applyInPandas(
+        choose, candidates.select(*_SHIFT_COLS).schema))
+
+
+def coverage_shortfall(candidates: DataFrame, demand: DataFrame, config: StaffingConfig = STAFFING) -> DataFrame:
+    """Slots left short by the legal shifts that leave the fewest people missing, floors and caps lifted.
+
+    ``proven`` says that no choice of shifts could leave fewer missing on that site and date.
     """
-    spark = candidates.sparkSession
-    limits = staff.select("staff_id", "hourly_rate").withColumns(
-        {"floor_hours": F.lit(0.0), "cap_hours": F.lit(1.0e9)})
-    cands = materialize(candidates.select(*_SHIFT_COLS))
-    shifts = materialize(spark.createDataFrame([], cands.schema))
-    small = _people_fit_broadcast(limits)
-    while True:
-        picks = materialize(_cover_round(cands, shifts, demand, limits, config, small))
-        if picks.limit(1).count() == 0:
-            break
-        shifts = materialize(_apply(shifts, picks))
-    assigned = (expand_schedule(shifts, config).groupBy("site_id", "date", "slot_pos")
-                .agg(F.count(F.lit(1)).alias("assigned")))
-    return (demand.join(assigned, ["site_id", "date", "slot_pos"], "left")
-            .withColumn("assigned", F.coalesce("assigned", F.lit(0)).cast("int"))
-            .withColumn("shortfall", F.greatest(F.col("required") - F.col("assigned"), F.lit(0)))
-            .where(F.col("shortfall") > 0)
-            .select("site_id", "date", "slot_pos", "slot_start", "required", "assigned", "shortfall"))
-
-
-def cost_lower_bound(demand: DataFrame, limits: DataFrame, config: StaffingConfig = STAFFING) -> DataFrame:
-    """Per site: pay every floor, then buy the remaining demand hours from the cheapest caps.
-
-    ``limits`` has site_id, staff_id, hourly_rate, floor_hours, cap_hours. People
-    without a rate cost nothing here, as in the cost of a roster.
+    def cover(options: pd.DataFrame, demand: pd.DataFrame) -> pd.DataFrame:
+        required = np.zeros(config.slots_per_day)
+        required[demand["slot_pos"]] = demand["required"]
+        missing, proven = least_shortfall(
+            required, [slot_matrix(masks.to_numpy(), config.slots_per_day) for _, masks in options.groupby("staff_id")["mask"]])
+        return demand.assign(shortfall=missing[demand["slot_pos"]].astype("int32"), proven=proven)
+
+    keys = ["site_id", "date"]
+    needs = demand.select(*keys, "slot_pos", "slot_start", "required")
+    covered = _grouped(candidates.select(*keys, "staff_id", "mask"), *keys).cogroup(_grouped(needs, *keys)).applyInPandas(
+        cover, "site_id long, date date, slot_pos int, slot_start string, required int, shortfall int, proven boolean")
+    return covered.where(F.col("shortfall") > 0).select(
+        *keys, "slot_pos", "slot_start", "required", (F.col("required") - F.col("shortfall")).alias("assigned"), "shortfall", "proven")
+
+
+def cost_lower_bound(shifts: DataFrame, candidates: DataFrame, demand: DataFrame, limits: DataFrame,
+                     config: StaffingConfig = STAFFING) -> DataFrame:
+    """(site_id, lower_bound): no legal roster that does as much as ``shifts`` costs less.
+
+    As much means to cover the demand that ``shifts`` cover, and to fill people's floors as far
+    as they do. For a valid roster that is all demand and every floor. People without a rate
+    cost nothing here, as in the cost of a roster.
     """
-    paid = limits.withColumn("hourly_rate", F.coalesce("hourly_rate", F.lit(0.0)))
-    demand_hours = demand.groupBy("site_id").agg((F.sum("required") * config.slot_hours).alias("demand_hours"))
-    floors = paid.groupBy("site_id").agg(F.sum(F.col("floor_hours") * F.col("hourly_rate")).alias("floor_cost"),
-                                         F.sum("floor_hours").alias("floor_total"))
-    room = paid.withColumn("room", F.greatest(F.col("cap_hours") - F.col("floor_hours"), F.lit(0.0)))
-    w = Window.partitionBy("site_id").orderBy("hourly_rate", "staff_id").rowsBetween(Window.unboundedPreceding, 0)
-    room = room.withColumn("room_after", F.sum("room").over(w)).withColumn(
-        "room_before", F.col("room_after") - F.col("room"))
-    extra = (room.join(demand_hours.join(floors, "site_id"), "site_id")
-             .withColumn("left", F.greatest(F.col("demand_hours") - F.col("floor_total"), F.lit(0.0)))
-             .withColumn("take", F.least(F.col("room"), F.greatest(F.col("left") - F.col("room_before"), F.lit(0.0))))
-             .groupBy("site_id").agg(F.sum(F.col("take") * F.col("hourly_rate")).alias("extra_cost"),
-                                     F.max("left").alias("left"), F.sum("room").alias("room")))
-    return (floors.join(extra, "site_id", "left")
-            .select("site_id", (F.col("floor_cost") + F.coalesce("extra_cost", F.lit(0.0))).alias("lower_bound"),
-                    (F.coalesce("left", F.lit(0.0)) > F.coalesce("room", F.lit(0.0)) + config.tolerance)
-                    .alias("demand_above_caps")))
+    slots = expand_schedule(shifts, config).groupBy("site_id", "date", "slot_pos").agg(F.count(F.lit(1)).alias("assigned"))
+    done = demand.join(slots, ["site_id", "date", "slot_pos"]).select(
+        "site_id", "date", "slot_pos", F.least("required", "assigned").alias("required"))
+    hours = shifts.groupBy("staff_id").agg((F.sum("worked_slots") * F.lit(config.slot_hours)).alias("worked"))
+    reached = limits.join(hours, "staff_id", "left").select(
+        "staff_id", F.coalesce("hourly_rate", F.lit(0.0)).alias("hourly_rate"),
+        F.least("floor_hours", F.coalesce("worked", F.lit(0.0))).alias("floor_hours"), "cap_hours")
+    options = candidates.select("site_id", "staff_id", "date", "mask").join(reached, "staff_id")
+
+    def bound(key: tuple, options: pd.DataFrame, demand: pd.DataFrame) -> pd.DataFrame:
+        lowest = 0.0 if options.empty else max(0.0, _site_arrays(options, demand, config)[0].prices()[0])
+        return pd.DataFrame({"site_id": [key[0]], "lower_bound": [lowest]})
+
+    return _grouped(options, "site_id").cogroup(_grouped(done, "site_id")).applyInPandas(bound, "site_id long, lower_bound double")
