@@ -61,6 +61,18 @@ def incremental_pos_load(spark: SparkSession, base_dir: str,
     return appended
 
 
+def backfill_late_lines(spark: SparkSession, base_dir: str, raw_path: str) -> DataFrame:
+    """Add the lines that date-based loads of the table at ``raw_path`` skipped because they came late.
+
+    Afterwards the table equals a full load of the export. Returns the added rows; their number
+    per site and date goes to table ``rows_backfilled``.
+    """
+    exports = raw_store.read_exports(spark, table_path(base_dir, "pos_lines"))
+    added = raw_store.backfill(raw_store.clean_exports(exports), raw_path)
+    write_table(added.groupBy("site_id", "date").agg(F.count(F.lit(1)).alias("rows_added")), "rows_backfilled")
+    return added
+
+
 MARTS = ("dim_items", "fact_transactions", "ref_demand_by_slot", "ref_ingredient_demand_weekly")
 
 

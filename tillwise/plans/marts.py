@@ -12,9 +12,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.operators import demand, items, staging
+from tillwise.operators import demand, fact_ids, items, staging
 from tillwise.operators.joins import broadcast_if_small
-from tillwise.sources.storage import materialize, write_table
+from tillwise.sources.storage import materialize, table_location, write_table
 from tillwise.sources.tables import read_table, spread
 
 _SALES_COLUMNS = ("site_id", "date", "bill_number", "item_desc", "transaction_time",
@@ -62,6 +62,29 @@ def build_transaction_fact(spark: SparkSession, base_dir: str) -> DataFrame:
     return write_table(fact, "fact_transactions", partition_by=("date",))
 
 
+def start_transaction_fact(lines: DataFrame) -> DataFrame:
+    """Number staged ``lines`` as table ``fact_by_order``, which later batches can extend."""
+    spark = lines.sparkSession
+    _by_date(fact_ids.first_ids(lines)).write.mode("overwrite").partitionBy("date", "batch").parquet(table_location(spark, "fact_by_order"))
+    return spark.read.parquet(table_location(spark, "fact_by_order"))
+
+
+def extend_transaction_fact(lines: DataFrame, batch: int = 1) -> DataFrame:
+    """Add staged ``lines`` to table ``fact_by_order``; stored lines keep their ids, and ids keep the sales order.
+
+    Returns the whole table. Running a batch again replaces what it added before.
+    """
+    path = table_location(lines.sparkSession, "fact_by_order")
+    stored = lines.sparkSession.read.parquet(path)
+    added = fact_ids.later_ids(stored.where(F.col("batch") < batch), lines, batch)
+    (_by_date(added).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date", "batch").parquet(path))
+    return lines.sparkSession.read.schema(stored.schema).parquet(path)
+
+
+def _by_date(rows: DataFrame) -> DataFrame:
+    return rows.hint("rebalance", "date")
+
+
 def slot_demand(spark: SparkSession, base_dir: str) -> DataFrame:
     """Staff demand per site, weekday and slot, checkpointed (not written as a table).
 

@@ -40,3 +40,15 @@ def streaming_daily_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     jobs.start_live_figures(_stream(spark, base_dir), jobs.daily_revenue, log, checkpoint).awaitTermination()
     current = jobs.latest_per_key(spark.read.parquet(log), ["site_id", "date"])
     return current.select("site_id", "date", F.col("revenue").cast("double"), "bills", "lines")
+
+
+def silent_till_alerts(spark: SparkSession, base_dir: str, least: int = 2) -> DataFrame:
+    """Stretches of at least ``least`` opening slots in which a site's tills recorded nothing.
+
+    The stream keeps which slots were busy, so an alert goes away or shrinks when late lines fill
+    its slots, and a restart neither loses nor repeats one.
+    """
+    root = source_scoped_location(spark, "stream_busy_slots", base_dir)
+    log, checkpoint = posixpath.join(root, "log"), posixpath.join(root, "_checkpoint")
+    jobs.start_live_figures(_stream(spark, base_dir), jobs.busy_slots, log, checkpoint).awaitTermination()
+    return jobs.silent_tills(jobs.latest_per_key(spark.read.parquet(log), ["site_id", "date"]), least)

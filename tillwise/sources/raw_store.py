@@ -13,6 +13,7 @@ run recomputes the same batch against the same marks.
 from __future__ import annotations
 
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,10 +54,15 @@ def high_water_marks(rows: DataFrame) -> DataFrame:
     return rows.groupBy("site_id").agg(F.max("date").alias("max_date"))
 
 
+def _by_date(rows: DataFrame) -> DataFrame:
+    """Gather the rows of a date for the write, large dates in several tasks, so that dates get few files."""
+    return rows.hint("rebalance", "date")
+
+
 def replace_raw(cleaned: DataFrame, raw_path: str) -> DataFrame:
     """Replace the whole raw table (and its high-water marks); returns a scan of it."""
     spark = cleaned.sparkSession
-    (cleaned.withColumn(LOAD_ID, F.lit(FULL_LOAD)).write.mode("overwrite")
+    (_by_date(cleaned.withColumn(LOAD_ID, F.lit(FULL_LOAD))).write.mode("overwrite")
      .partitionBy("date", LOAD_ID).parquet(raw_path))
     stored = read_raw(spark, raw_path)
     (high_water_marks(stored).withColumn(LOAD_ID, F.lit(FULL_LOAD)).write.mode("overwrite")
@@ -78,9 +84,14 @@ def append_incremental(cleaned_batch: DataFrame, raw_path: str, load_id: str) ->
     marks = (spark.read.parquet(state_path(raw_path))
              .groupBy("site_id").agg(F.max("max_date").alias("max_date")))
     fresh = (cleaned_batch.join(marks, "site_id", "left")
-             .where(F.col("max_date").isNull() | (F.col("date") > F.col("max_date")))
-             .select(*RAW_COLUMNS).withColumn(LOAD_ID, F.lit(load_id)))
-    (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .where(F.col("max_date").isNull() | (F.col("date") > F.col("max_date"))))
+    return _add_load(fresh, raw_path, load_id)
+
+
+def _add_load(fresh: DataFrame, raw_path: str, load_id: str) -> DataFrame:
+    """Write ``fresh`` as the partitions of one load and note its marks; returns the rows as stored."""
+    spark = fresh.sparkSession
+    (_by_date(fresh.select(*RAW_COLUMNS).withColumn(LOAD_ID, F.lit(load_id))).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("date", LOAD_ID).parquet(raw_path))
     appended = spark.read.parquet(raw_path).where(F.col(LOAD_ID) == load_id).select(*RAW_COLUMNS)
     # Marks of this load go to their own state partition, written after the data.
@@ -90,6 +101,26 @@ def append_incremental(cleaned_batch: DataFrame, raw_path: str, load_id: str) ->
     return appended
 
 
+def _checksums(rows: DataFrame) -> DataFrame:
+    """Per site and date, numbers that differ when the rows differ, however they are ordered."""
+    sums = [F.sum(F.xxhash64(F.lit(seed), *RAW_COLUMNS).cast("decimal(20,0)")).alias(f"sum_{seed}") for seed in (0, 1)]
+    return rows.groupBy("site_id", "date").agg(F.count(F.lit(1)).alias("lines"), *sums)
+
+
+def backfill(cleaned: DataFrame, raw_path: str) -> DataFrame:
+    """Add the rows of a complete export that the raw table lacks, each as often as it is missing.
+
+    Sites and dates with equal checksums are left alone. The rows of the others are compared
+    as bags, NULL equal to NULL. What is missing is written as a load of its own, so no stored
+    file changes, and a run that was stopped is finished by the next. Returns the added rows.
+    """
+    spark = cleaned.sparkSession
+    stored = read_raw(spark, raw_path)
+    differ = _checksums(cleaned).subtract(_checksums(stored)).select("site_id", "date")
+    of_these = lambda rows: rows.join(differ, ["site_id", "date"], "left_semi").select(*RAW_COLUMNS)
+    return _add_load(of_these(cleaned).exceptAll(of_these(stored)), raw_path, f"backfill-{uuid.uuid4().hex}")
+
+
 def appended_per_site(appended: DataFrame) -> DataFrame:
     return appended.groupBy("site_id").agg(F.count(F.lit(1)).alias("rows_appended"))
 

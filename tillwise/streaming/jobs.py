@@ -19,8 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillwise.config import STAFFING
 from tillwise.functions.text import clean_text
-from tillwise.functions.timeofday import format_hms, in_operating_hours, parse_time, slot_floor
+from tillwise.functions.timeofday import (
+    format_hm, format_hms, in_operating_hours, parse_time, slot_end_hm, slot_floor, slot_pos, slot_start_seconds,
+)
+from tillwise.operators.staffing import bit
 from tillwise.sources.schemas import MONEY
 
 BATCH = "batch_id"
@@ -61,6 +65,32 @@ def daily_revenue(lines: DataFrame) -> DataFrame:
                  F.count_distinct("bill").alias("bills"), F.count(F.lit(1)).alias("lines")))
 
 
+def busy_slots(lines: DataFrame) -> DataFrame:
+    """Per site and date, ``busy``: bit p is set when a line falls in opening slot p."""
+    pos = slot_pos(parse_time("transaction_time"))
+    slots = F.bit_or(F.when(pos < STAFFING.slots_per_day, bit(pos)))
+    return lines.groupBy("site_id", "date").agg(F.coalesce(slots, F.lit(0)).cast("long").alias("busy"))
+
+
+def silent_tills(busy: DataFrame, least: int = 2) -> DataFrame:
+    """Runs of at least ``least`` opening slots without a line, from the result of :func:`busy_slots`.
+
+    Every date from a site's first to its last counts; one without lines is silent all day.
+    """
+    dates = busy.groupBy("site_id").agg(F.explode(F.sequence(F.min("date"), F.max("date"))).alias("date"))
+    days = dates.join(busy, ["site_id", "date"], "left").withColumn("busy", F.coalesce("busy", F.lit(0)).cast("long"))
+    shift = lambda mask, by: F.call_function("shiftright", mask, by)
+    slots = F.sequence(F.lit(0), F.lit(STAFFING.slots_per_day - 1))
+    # A run starts at a free slot behind a busy one, or behind opening.
+    starts = F.filter(slots, lambda p: shift(F.col("busy") * 2 + 1, p).bitwiseAND(3) == 1)
+    runs = days.withColumn("first", F.explode(starts))
+    rest = shift(F.col("busy").bitwiseOR(1 << STAFFING.slots_per_day), F.col("first"))
+    return (runs.withColumn("silent_slots", F.bit_count(rest.bitwiseAND(-rest) - 1).cast("int"))
+            .where(F.col("silent_slots") >= least)
+            .select("site_id", "date", format_hm(slot_start_seconds(F.col("first"))).alias("silent_from"),
+                    slot_end_hm(F.col("first") + F.col("silent_slots") - 1).alias("silent_to"), "silent_slots"))
+
+
 def start_live_figures(stream: DataFrame, figures: Callable[[DataFrame], DataFrame], log_path: str, checkpoint: str,
                        available_now: bool = True, interval: str | None = None) -> StreamingQuery:
     """Keep ``figures`` per site and date up to date in ``log_path/batch_id=<n>`` (replay-safe).
@@ -75,7 +105,7 @@ def start_live_figures(stream: DataFrame, figures: Callable[[DataFrame], DataFra
 
     def update(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*LIVE_COLUMNS).withColumn(BATCH, F.lit(batch_id))
-        write(rows.repartition("date"), rows_path, "date", BATCH)
+        write(rows.hint("rebalance", "date"), rows_path, "date", BATCH)
         stored = batch.sparkSession.read.schema(rows.schema).parquet(rows_path)
         touched = stored.where(F.col(BATCH) == batch_id).select("site_id", "date").distinct()
         current = stored.where(F.col(BATCH) <= batch_id).drop(BATCH).join(touched, ["site_id", "date"], "left_semi")
