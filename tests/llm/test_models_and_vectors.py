@@ -120,3 +120,19 @@ def test_different_vectors_of_one_id_keep_their_links(spark):
     expected = [(7, 1, 7, True)] * 3 + [(8, 1, 7, False)] + [(None, 1, None, True)] * 2 + [
         (None, 1, 9, False), (9, 1, 9, True), (None, 0, None, True)]
     assert sorted(got, key=str) == sorted(expected, key=str)
+
+
+def test_few_visits_find_nearly_all_links_and_count_them_on_both_sides(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "CELL_VECTORS", 150)
+    monkeypatch.setattr(embeddings, "BLOCK", 100)
+    rng = np.random.default_rng(6)
+    first = embeddings.unit(rng.normal(size=(1500, 64)))
+    across = rng.normal(size=first.shape)
+    across = embeddings.unit(across - (across * first).sum(1, keepdims=True) * first)
+    second = 0.931 * first + np.sqrt(1 - 0.931**2) * across
+    rows = [(2 * i + side, v.tolist(), 1) for i, pair in enumerate(zip(first, second)) for side, v in enumerate(pair)]
+    got = {r["vec_id"]: r for r in embeddings.similar_vectors(
+        spark.createDataFrame(rows, "vec_id long, embedding array<double>, label long"), visits=3).collect()}
+    pairs = [(got[2 * i], got[2 * i + 1]) for i in range(1500)]
+    assert all(a["n_links"] == b["n_links"] <= 1 and (a["component_id"] == b["component_id"]) == (a["n_links"] == 1) for a, b in pairs)
+    assert sum(a["n_links"] for a, _ in pairs) >= 0.95 * 1500

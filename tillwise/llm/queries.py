@@ -68,7 +68,7 @@ def quality_rule_verdicts(spark: SparkSession, source: str) -> DataFrame:
 
 def similar_embeddings(spark: SparkSession, source: str) -> DataFrame:
     """Groups of embeddings of one label with a cosine of at least 0.93."""
-    return similar_vectors(scan(spark, source, "embeddings"), 0.93)
+    return similar_vectors(scan(spark, source, "embeddings"), 0.93, visits=3)
 
 
 def simhash_groups(spark: SparkSession, source: str) -> DataFrame:
