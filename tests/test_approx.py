@@ -63,3 +63,18 @@ def test_approx_slot_demand_rank_error(spark, data_dir, folder):
         target = 0.75 * n
         assert hi >= lo and (lo - 1 - 0.01 * n <= target <= hi + 0.01 * n), (key, values, r.p75_bills)
         assert r.min_staff == max(1, math.ceil(r.p75_bills / 4))
+
+
+def test_bill_value_quantiles_within_one_percent(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.01")
+    values = defaultdict(list)
+    for site, date, value in exact(base, "SELECT site_id, date, COALESCE(SUM(total), 0) FROM staged GROUP BY site_id, date, bill_number"):
+        values[site].append((date, value))
+    rows = reports.bill_value_quantiles(spark, base).collect()
+    assert len(rows) == 7 * 4 * len(values)
+    for r in rows:
+        period = [v for d, v in values[r["site_id"]] if r["first_date"] <= d <= r["last_date"]]
+        below = sum(v < r["bill_value"] - 1e-6 for v in period)
+        reached = sum(v <= r["bill_value"] + 1e-6 for v in period)
+        assert r["bills"] == len(period)
+        assert 100 * below <= (r["percent"] + 1) * len(period) and 100 * reached >= (r["percent"] - 1) * len(period)

@@ -4,6 +4,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from tests.helpers import as_bag
@@ -41,3 +42,13 @@ def test_missing_plan(spark):
     assert read_plan(spark, "schedule", path, missing_ok=True) is None
     with pytest.raises(AnalysisException):
         read_plan(spark, "schedule", path)
+
+
+def test_any_text_survives_the_file(spark):
+    """Made up for the test: what a spreadsheet may leave in a staff id."""
+    texts = ["", " ", "a,b", 'say "hi"', "two\nlines", "back\\slash", "\ttab ", None, "null"]
+    path = os.path.join(_scratch(), "odd")
+    plan = spark.createDataFrame([(t, None, i) for i, t in enumerate(texts)], "staff_id string, date date, slot_pos int")
+    write_plan(plan.withColumn("site_id", F.lit(1).cast("long")), "schedule", path)
+    back = {r["slot_pos"]: r["staff_id"] for r in read_plan(spark, "schedule", path).collect()}
+    assert back == dict(enumerate(texts))

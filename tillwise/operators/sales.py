@@ -8,6 +8,9 @@ then returned as double.
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,6 +33,11 @@ def money_sum(col: str) -> Column:
     return F.sum(F.col(col).cast(MONEY))
 
 
+def revenue_sum(col: str = "total") -> Column:
+    """Revenue of the lines, 0 where every total is NULL."""
+    return F.coalesce(money_sum(col), F.lit(0))
+
+
 def money_mean(col: str) -> Column:
     """Mean of the non-NULL values of a money column: exact decimal sum over the count."""
     return F.sum(F.col(col).cast(MONEY)).cast("double") / F.count(col)
@@ -111,14 +119,14 @@ def sales_domain(staged: DataFrame, by: tuple[str, ...] = ("site_id",)) -> DataF
 
 def filter_sales(staged: DataFrame, first_date=None, last_date=None,
                  categories: tuple[str, ...] | list[str] = ()) -> DataFrame:
-    """Optional inclusive date range and category list (NULL counts as MISC; empty = all)."""
+    """Optional inclusive date range and category list (NULL counts as MISC; empty = all; case doesn't matter)."""
     out = staged
     if first_date is not None:
         out = out.where(F.col("date") >= F.lit(first_date).cast("date"))
     if last_date is not None:
         out = out.where(F.col("date") <= F.lit(last_date).cast("date"))
     if categories:
-        out = out.where(category_or_misc().isin(list(categories)))
+        out = out.where(category_or_misc().isin([c.strip().upper() for c in categories]))
     return out
 
 
@@ -140,7 +148,7 @@ def monthly_sales(staged: DataFrame, by: tuple[str, ...] = ("site_id",)) -> Data
     m = F.trunc("date", "month")
     return (
         staged.withColumn("month", m).groupBy(*by, "month")
-        .agg(F.count_distinct("bill_number").alias("bills"), money_sum("total").alias("rev"))
+        .agg(F.count_distinct("bill_number").alias("bills"), revenue_sum().alias("rev"))
         .select(*by, "month", F.date_format("month", "MMM yyyy").alias("label"), "bills",
                 as_double(F.col("rev")).alias("revenue"))
     )
@@ -149,7 +157,7 @@ def monthly_sales(staged: DataFrame, by: tuple[str, ...] = ("site_id",)) -> Data
 def daily_sales(staged: DataFrame, by: tuple[str, ...] = ("site_id",)) -> DataFrame:
     return (
         staged.groupBy(*by, "date")
-        .agg(money_sum("total").alias("rev"), F.count_distinct("bill_number").alias("bills"))
+        .agg(revenue_sum().alias("rev"), F.count_distinct("bill_number").alias("bills"))
         .select(*by, "date", as_double(F.col("rev")).alias("revenue"), "bills")
     )
 
@@ -206,6 +214,30 @@ def hourly_profile(staged: DataFrame, by: tuple[str, ...] = ("site_id",)) -> Dat
         *by, "hour", "visits", (F.col("visits") / F.col("active_days")).alias("avg_bills_per_day"))
 
 
+def sales_dashboard(staged: DataFrame, items: int = 15) -> DataFrame:
+    """Every figure of the sales dashboard as ``site_id, figure, label, value``.
+
+    The lines are read once for what is counted by bill and once for what is summed by item;
+    both summaries are kept, and all figures are taken from them.
+    """
+    total = F.sum(F.col("total").cast(MONEY)).cast(MONEY).alias("total")
+    visits = materialize(staged.groupBy("site_id", "date", "bill_number", (hour_of(F.col("time_s")) * 3600).alias("time_s")).agg(total))
+    goods = materialize(staged.groupBy("site_id", "category", "item_desc").agg(total, F.sum("quantity").alias("quantity")))
+    days, day = daily_sales(visits), F.col("date").cast("string")
+    heat = weekday_hour_heatmap(visits)
+    hours = [c for c in heat.columns if c.startswith("h")]
+    parts = [(sales_kpis(visits), "kpi", {c: F.lit(c) for c in ("revenue", "bills", "revenue_per_bill", "active_days")}),
+             (category_share(goods), "category", {"revenue": F.col("category")}),
+             (top_items(goods, items), "item", {"revenue": F.col("item_name")}),
+             (days, "daily revenue", {"revenue": day}), (days, "daily bills", {"bills": day}),
+             (heat, "heatmap", {c: F.concat_ws(" ", "day_of_week", F.lit(c)) for c in hours}),
+             (hourly_profile(visits), "hourly", {"avg_bills_per_day": F.format_string("%02d", "hour")})]
+    long = [report.select("site_id", F.lit(figure).alias("figure"), F.explode(F.array(*[
+        F.struct(label.alias("label"), as_double(F.col(value)).alias("value")) for value, label in values.items()])).alias("cell"))
+        for report, figure, values in parts]
+    return reduce(DataFrame.union, long).select("site_id", "figure", "cell.*").where("value IS NOT NULL")
+
+
 # ---------------------------------------------------------------- categories and items
 
 def category_summary(staged: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
@@ -324,6 +356,26 @@ def bill_values(staged: DataFrame) -> DataFrame:
     )
 
 
+SKETCH_SIZE = 800  # a period's ranks are then off by about half a percent at most
+
+
+def daily_bill_sketches(staged: DataFrame) -> DataFrame:
+    """Per site and date the number of bills and a KLL sketch of their values, of bounded size."""
+    bills = staged.groupBy("site_id", "date", "bill_number").agg(as_double(revenue_sum()).alias("value"))
+    return bills.groupBy("site_id", "date").agg(F.kll_sketch_agg_double("value", F.lit(SKETCH_SIZE)).alias("sketch"), F.count("*").alias("bills"))
+
+
+def quantiles_of_periods(sketches: DataFrame, periods: list[tuple[dt.date, dt.date]], percents: tuple[int, ...] = (25, 50, 75, 95)) -> DataFrame:
+    """Approximate bill values per site, period (first and last date, inclusive) and percent, from daily sketches."""
+    known = F.array(*[F.struct(F.lit(a).alias("first_date"), F.lit(b).alias("last_date")) for a, b in periods])
+    of_day = F.filter(known, lambda p: F.col("date").between(p.first_date, p.last_date))
+    merged = (sketches.withColumn("period", F.explode(of_day)).groupBy("site_id", "period.first_date", "period.last_date")
+              .agg(F.kll_merge_agg_double("sketch").alias("sketch"), F.sum("bills").alias("bills")))
+    answers = F.array(*[F.struct(F.lit(p).alias("percent"), F.kll_sketch_get_quantile_double("sketch", F.lit(p / 100)).alias("bill_value"))
+                        for p in percents])
+    return merged.withColumn("answer", F.explode(answers)).select("site_id", "first_date", "last_date", "answer.*", "bills")
+
+
 def bill_summary(staged: DataFrame) -> DataFrame:
     per_bill = staged.groupBy("site_id", "bill_number").agg(
         F.coalesce(money_sum("total"), F.lit(0)).alias("value"),

@@ -1,13 +1,19 @@
-"""Sales, quality and profiling reports over the source folder, one function per report."""
+"""Sales, quality and profiling reports over the source folder, one function per report.
+
+Reports that take ``selection`` can be narrowed to a period and to menu categories with the
+arguments ``first_date``, ``last_date`` (both inclusive) and ``categories``.
+"""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.operators import menu, quality, sales
 from tillwise.plans.marts import item_dimension, slot_demand, staged
-from tillwise.sources.storage import materialize
+from tillwise.sources.storage import materialize, write_table
 from tillwise.sources.tables import read_table
 
 REFERENCE_TABLES = ("ingredients", "stock_suppliers", "recipe_lines", "menu_promotions",
@@ -34,50 +40,59 @@ def sales_domain(spark: SparkSession, base_dir: str) -> DataFrame:
     return sales.sales_domain(staged(spark, base_dir))
 
 
-def sales_kpis(spark: SparkSession, base_dir: str, first_date=None, last_date=None,
-               categories: tuple[str, ...] = ()) -> DataFrame:
-    lines = sales.filter_sales(staged(spark, base_dir), first_date, last_date, categories)
-    return sales.sales_kpis(lines)
+def selected(spark: SparkSession, base_dir: str, **selection) -> DataFrame:
+    """Cleaned sales lines of the chosen period and categories."""
+    return sales.filter_sales(staged(spark, base_dir), **selection)
+
+
+def sales_kpis(spark: SparkSession, base_dir: str, **selection) -> DataFrame:
+    return sales.sales_kpis(selected(spark, base_dir, **selection))
+
 
+def sales_dashboard(spark: SparkSession, base_dir: str, first_date: dt.date | None = dt.date(2024, 7, 1),
+                    last_date: dt.date | None = dt.date(2025, 3, 31), categories: tuple[str, ...] = ("COFFEE", "BAKERY")) -> DataFrame:
+    """All figures of the sales dashboard for a period and a choice of categories, in one table."""
+    return sales.sales_dashboard(selected(spark, base_dir, first_date=first_date, last_date=last_date, categories=categories))
 
-def monthly_sales(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sales.monthly_sales(staged(spark, base_dir))
 
+def monthly_sales(spark: SparkSession, base_dir: str, **selection) -> DataFrame:
+    return sales.monthly_sales(selected(spark, base_dir, **selection))
 
-def daily_sales(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sales.daily_sales(staged(spark, base_dir))
 
+def daily_sales(spark: SparkSession, base_dir: str, **selection) -> DataFrame:
+    return sales.daily_sales(selected(spark, base_dir, **selection))
 
-def bills_by_weekday(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sales.bills_by_weekday(staged(spark, base_dir))
 
+def bills_by_weekday(spark: SparkSession, base_dir: str, **selection) -> DataFrame:
+    return sales.bills_by_weekday(selected(spark, base_dir, **selection))
 
-def bills_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sales.bills_by_hour(staged(spark, base_dir))
 
+def bills_by_hour(spark: SparkSession, base_dir: str, **selection) -> DataFrame:
+    return sales.bills_by_hour(selected(spark, base_dir, **selection))
 
-def weekday_hour_heatmap(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sales.weekday_hour_heatmap(staged(spark, base_dir))
 
+def weekday_hour_heatmap(spark: SparkSession, base_dir: str, **selection) -> DataFrame:
+    return sales.weekday_hour_heatmap(selected(spark, base_dir, **selection))
 
-def hourly_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sales.hourly_profile(staged(spark, base_dir))
 
+def hourly_profile(spark: SparkSession, base_dir: str, **selection) -> DataFrame:
+    return sales.hourly_profile(selected(spark, base_dir, **selection))
 
-def category_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sales.category_summary(staged(spark, base_dir))
 
+def category_summary(spark: SparkSession, base_dir: str, **selection) -> DataFrame:
+    return sales.category_summary(selected(spark, base_dir, **selection))
 
-def category_share(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sales.category_share(staged(spark, base_dir))
 
+def category_share(spark: SparkSession, base_dir: str, **selection) -> DataFrame:
+    return sales.category_share(selected(spark, base_dir, **selection))
 
-def top_items(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
-    return sales.top_items(staged(spark, base_dir), k)
 
+def top_items(spark: SparkSession, base_dir: str, k: int = 20, **selection) -> DataFrame:
+    return sales.top_items(selected(spark, base_dir, **selection), k)
 
-def headline_insights(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sales.headline_insights(staged(spark, base_dir))
+
+def headline_insights(spark: SparkSession, base_dir: str, **selection) -> DataFrame:
+    return sales.headline_insights(selected(spark, base_dir, **selection))
 
 
 def promo_sales(spark: SparkSession, base_dir: str,
@@ -90,20 +105,32 @@ def find_promo_items(spark: SparkSession, base_dir: str,
     return sales.find_promo_items(staged(spark, base_dir), patterns)
 
 
-def bill_values(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sales.bill_values(staged(spark, base_dir))
+def bill_values(spark: SparkSession, base_dir: str, **selection) -> DataFrame:
+    return sales.bill_values(selected(spark, base_dir, **selection))
+
+
+def bill_summary(spark: SparkSession, base_dir: str, **selection) -> DataFrame:
+    return sales.bill_summary(selected(spark, base_dir, **selection))
 
 
-def bill_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sales.bill_summary(staged(spark, base_dir))
+def bill_value_quantiles(spark: SparkSession, base_dir: str, periods: list[tuple[dt.date, dt.date]] | None = None) -> DataFrame:
+    """Approximate quartiles and 95th percentile of bill value per site and period.
+
+    One small sketch per site and date is stored as ``bill_value_sketches``; periods (default: the
+    quarters from 2024 to mid 2025, and all of them) are answered from these alone.
+    """
+    sketches = write_table(sales.daily_bill_sketches(staged(spark, base_dir)), "bill_value_sketches")
+    starts = [dt.date(2024 + q // 4, q % 4 * 3 + 1, 1) for q in range(7)]
+    quarters = [(a, b - dt.timedelta(days=1)) for a, b in zip(starts, starts[1:])]
+    return sales.quantiles_of_periods(sketches, periods or [*quarters, (quarters[0][0], quarters[-1][1])])
 
 
-def bill_value_histogram(spark: SparkSession, base_dir: str, bins: int = 50) -> DataFrame:
-    return sales.bill_value_histogram(staged(spark, base_dir), bins)
+def bill_value_histogram(spark: SparkSession, base_dir: str, bins: int = 50, **selection) -> DataFrame:
+    return sales.bill_value_histogram(selected(spark, base_dir, **selection), bins)
 
 
-def smallest_bill_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sales.smallest_bill_lines(staged(spark, base_dir))
+def smallest_bill_lines(spark: SparkSession, base_dir: str, **selection) -> DataFrame:
+    return sales.smallest_bill_lines(selected(spark, base_dir, **selection))
 
 
 def items_missing_bom(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from tillwise.sources.till_files import CSV_TEXT, READ_CSV_TEXT
+
 
 def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(name, kind, True) for name, kind in fields])
@@ -42,19 +44,19 @@ def write_plan(df: DataFrame, kind: str, path: str, by: tuple[str, ...] = ("site
     """Overwrite ``path`` with the plan as headed CSV, one folder per value of ``by``."""
     columns = [f.name for f in PLAN_SCHEMAS[kind].fields]
     (df.select(*columns).write.mode("overwrite").partitionBy(*by)
-     .option("header", True).option("dateFormat", "yyyy-MM-dd").csv(path))
+     .options(**CSV_TEXT).csv(path))
 
 
 def read_plan(spark: SparkSession, kind: str, path: str, missing_ok: bool = False) -> DataFrame | None:
     """Read a plan written by :func:`write_plan` (or edited by hand) under its schema.
 
-    Malformed rows stop the read. A missing folder gives ``None`` when
+    Text keeps its quotes, line breaks and outer white space, and empty text stays apart from
+    NULL. Malformed rows stop the read. A missing folder gives ``None`` when
     ``missing_ok``, else the read error.
     """
     schema = PLAN_SCHEMAS[kind]
     try:
-        df = (spark.read.schema(schema).option("header", True).option("mode", "FAILFAST")
-              .option("dateFormat", "yyyy-MM-dd").csv(path))
+        df = spark.read.schema(schema).options(**READ_CSV_TEXT).csv(path)
         df.schema  # resolve the path now so a missing plan fails here
         return df.select(*[f.name for f in schema.fields])
     except AnalysisException:

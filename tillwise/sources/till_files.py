@@ -25,8 +25,8 @@ TILL_HEADERS = {
 # Text keeps its commas, quotes, line breaks and outer white space; "" is empty, nothing is NULL.
 CSV_TEXT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
             "dateFormat": "yyyy-MM-dd"}
-# Stands for an absent value while reading: Spark would otherwise turn "" into NULL as well.
-_ABSENT = "\x00"
+# An absent value is read as \x00: Spark would otherwise turn "" into NULL as well.
+READ_CSV_TEXT = {**CSV_TEXT, "multiLine": True, "mode": "FAILFAST", "nullValue": "\x00"}
 
 
 def file_headers(spark: SparkSession, path: str) -> dict[str, list[str]]:
@@ -53,8 +53,7 @@ def read_till_files(spark: SparkSession, path: str) -> DataFrame:
             raise ValueError(f"{files[0]}: missing header {', '.join(map(repr, missing))}")
         names = [TILL_HEADERS.get(h, f"_other_{i}") for i, h in enumerate(found)]
         schema = T.StructType([T.StructField(n, kinds.get(n, T.StringType())) for n in names])
-        rows = (spark.read.schema(schema).options(**CSV_TEXT, multiLine=True, mode="FAILFAST", nullValue=_ABSENT)
-                .csv(files))
+        rows = (spark.read.schema(schema).options(**READ_CSV_TEXT).csv(files))
         parts.append(rows.select(*TILL_HEADERS.values()))
     if not parts:
         raise ValueError(f"{path}: no till files with a header")
