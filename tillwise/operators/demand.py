@@ -47,8 +47,12 @@ def min_staff(p75: F.Column, service_rate: int) -> F.Column:
 
 def demand_by_slot(staged: DataFrame, config: DemandConfig = DEMAND) -> DataFrame:
     """Per site, weekday and slot: mean and interpolated p75 of bills, and staff needed."""
-    per_slot = bills_per_slot(staged).withColumn("day_of_week", day_of_week("date"))
-    agg = per_slot.groupBy("site_id", "day_of_week", "slot_s").agg(
+    return demand_of_slots(bills_per_slot(staged), config)
+
+
+def demand_of_slots(per_slot: DataFrame, config: DemandConfig = DEMAND) -> DataFrame:
+    """As :func:`demand_by_slot`, from the result of :func:`bills_per_slot`."""
+    agg = per_slot.withColumn("day_of_week", day_of_week("date")).groupBy("site_id", "day_of_week", "slot_s").agg(
         exact_mean("bills").alias("mean"), sorted_values("bills").alias("vals"),
     )
     p75 = round_half_up(interpolated_quantile(F.col("vals"), config.quantile), 1)
@@ -114,6 +118,11 @@ def weekly_item_sales(staged: DataFrame) -> DataFrame:
     )
 
 
+def daily_item_sales(staged: DataFrame) -> DataFrame:
+    """Units sold per site, item and date, in columns that :func:`weekly_item_sales` takes in place of the lines."""
+    return staged.groupBy("site_id", "item_desc", "date", "time_parse_failed").agg(F.sum("quantity").alias("quantity"))
+
+
 def weekly_usage(weekly_items: DataFrame, items: DataFrame, recipes: DataFrame) -> DataFrame:
     """Ingredient units per site, ingredient and year-week through recipes.
 
