@@ -14,7 +14,7 @@ import os
 import re
 from collections.abc import Callable, Iterable
 from functools import lru_cache
-from itertools import islice
+from itertools import compress, islice
 
 import numpy as np
 import pyarrow as pa
@@ -36,12 +36,13 @@ class ChunkTable:
         known = self.known
         if len(known) > MAX_CHUNKS:
             known.clear()
-        found = list(map(known.get, chunks))
-        unseen = [i for i, ids in enumerate(found) if ids is None]
-        for i, ids in zip(unseen, self.encode_many([chunks[i] for i in unseen])):
-            found[i] = ids
-            if len(chunks[i]) <= MAX_KEPT_CHARS:
-                known[chunks[i]] = ids
+        unseen = [c for c in chunks if c not in known]
+        known.update(zip(unseen, self.encode_many(unseen)))
+        found = list(map(known.__getitem__, chunks))
+        if max(map(len, unseen), default=0) > MAX_KEPT_CHARS:
+            for chunk in unseen:
+                if len(chunk) > MAX_KEPT_CHARS:
+                    del known[chunk]
         return found
 
     def encode(self, texts: list[list[str]]) -> list[bytes]:
@@ -113,17 +114,21 @@ class ByteEncoder:
         return text.replace(" ", cut + " ")
 
     def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
-        joins = [len(s) > 1 and s[0] == " " and not s[1].isspace() and not s[-1].isspace() for s in chunks]
-        spaced = [s for s, j in zip(chunks, joins) if j]
-        groups = [spaced[i:i + self.TOGETHER] for i in range(0, len(spaced), self.TOGETHER)]
+        """The packed ids of distinct chunks; words behind a single space go to the library end to end."""
+        joins = np.array([" " + s.strip() == s != " " for s in chunks], bool)
+        spaced = list(compress(chunks, joins))
+        sizes = pc.binary_length(pa.array(spaced, pa.string())).to_numpy()
         encode = lambda texts: [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        starts = range(0, len(spaced), self.TOGETHER)
         found = []
-        for group, ids in zip(groups, encode(["".join(g) for g in groups])):
-            ends = np.searchsorted(np.cumsum(self.bytes_of[ids]), np.cumsum([len(s.encode()) for s in group])) + 1
+        for start, ids in zip(starts, encode(["".join(spaced[i:i + self.TOGETHER]) for i in starts])):
+            ends = np.searchsorted(np.cumsum(self.bytes_of[ids]), np.cumsum(sizes[start:start + self.TOGETHER])) + 1
             data, edges = packed(ids), [0, *(4 * ends).tolist()]
-            found.extend(data[a:b] for a, b in zip(edges, edges[1:]))
-        found, others = iter(found), map(packed, encode([s for s, j in zip(chunks, joins) if not j]))
-        return [next(found if j else others) for j in joins]
+            found += map(data.__getitem__, map(slice, edges, edges[1:]))
+        out = np.empty(len(chunks), object)
+        out[joins] = found
+        out[~joins] = list(map(packed, encode(list(compress(chunks, ~joins)))))
+        return out.tolist()
 
 
 @lru_cache(maxsize=4)

@@ -16,7 +16,7 @@ import numpy as np
 LEAST_COUNT = 8
 STEP_DOWN = 4     # a pass takes pairs down to this part of the highest count
 LEAST_GAIN = 100  # stop when a pass shortens the shard by less than 1 / LEAST_GAIN
-SLOT_BITS = 18
+SLOT_BITS = 20
 FIRST_RULE = 1 << 30  # ids are below, nonterminals from here on
 APART = np.uint64(2**64 - 1)  # stands for neighbours of different documents
 
@@ -30,22 +30,24 @@ class Grammar:
 def frequent_pairs(pairs: np.ndarray, below: int) -> tuple[np.ndarray, np.ndarray, int]:
     """Positions where a frequent pair starts, the pair's number at each, and the least count taken.
 
-    ``below`` is the least count of the pass before: this pass goes further down. Two
-    frequent pairs that share a slot of the look-up table wait for each other's pass.
+    ``below`` is the least count of the pass before: this pass goes further down. Pairs are
+    counted in slots first, and only those in well-filled slots are sorted and counted one by
+    one. Two frequent pairs that share a slot wait for each other's pass.
     """
-    ordered = np.sort(pairs)
-    start = np.concatenate(([0], np.flatnonzero(ordered[1:] != ordered[:-1]) + 1))
+    slots = ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)).astype(np.int32)
+    filled = np.bincount(slots[pairs != APART], minlength=1 << SLOT_BITS)
+    least = max(LEAST_COUNT, min(int(filled.max()), below) // STEP_DOWN)
+    at = np.flatnonzero((filled >= least)[slots])
+    ordered = np.sort(pairs[at])
+    start = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1]))) if len(at) else at
     counts = np.diff(np.append(start, len(ordered)))
-    counts[ordered[start] == APART] = 0
-    least = max(LEAST_COUNT, min(int(counts.max(initial=0)), below) // STEP_DOWN)
     frequent = ordered[start[counts >= least]]
-    slot = lambda keys: (keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)
+    frequent = frequent[frequent != APART]
     number = np.zeros(1 << SLOT_BITS, np.int32)
-    number[slot(frequent)] = np.arange(1, len(frequent) + 1)
-    found = number[slot(pairs)]
-    at = np.flatnonzero(found)
-    which = found[at] - 1
-    same = frequent[which] == pairs[at]
+    number[((frequent * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)).astype(np.int32)] = np.arange(1, len(frequent) + 1)
+    which = number[slots[at]] - 1
+    same = which >= 0
+    same[same] = frequent[which[same]] == pairs[at[same]]
     return at[same], which[same], least
 
 
