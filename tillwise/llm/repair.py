@@ -34,8 +34,10 @@ def frequent_pairs(pairs: np.ndarray, below: int) -> tuple[np.ndarray, np.ndarra
     counted in slots first, and only those in well-filled slots are sorted and counted one by
     one. Two frequent pairs that share a slot wait for each other's pass.
     """
-    slots = ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)).astype(np.int32)
-    filled = np.bincount(slots[pairs != APART], minlength=1 << SLOT_BITS)
+    slot = lambda keys: ((keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)).view(np.int64)
+    slots = slot(pairs)
+    filled = np.bincount(slots, minlength=1 << SLOT_BITS)
+    filled[slot(np.array([APART]))] -= np.count_nonzero(pairs == APART)
     least = max(LEAST_COUNT, min(int(filled.max()), below) // STEP_DOWN)
     at = np.flatnonzero((filled >= least)[slots])
     ordered = np.sort(pairs[at])
@@ -44,7 +46,7 @@ def frequent_pairs(pairs: np.ndarray, below: int) -> tuple[np.ndarray, np.ndarra
     frequent = ordered[start[counts >= least]]
     frequent = frequent[frequent != APART]
     number = np.zeros(1 << SLOT_BITS, np.int32)
-    number[((frequent * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)).astype(np.int32)] = np.arange(1, len(frequent) + 1)
+    number[slot(frequent)] = np.arange(1, len(frequent) + 1)
     which = number[slots[at]] - 1
     same = which >= 0
     same[same] = frequent[which[same]] == pairs[at[same]]
