@@ -41,8 +41,8 @@ def bills_per_slot(staged: DataFrame) -> DataFrame:
     )
 
 
-def min_staff(p75: F.Column, service_rate: int) -> F.Column:
-    return F.greatest(F.lit(1), F.ceil(p75 / F.lit(service_rate)).cast("int"))
+def min_staff(p75: F.Column, service_rate: int | F.Column) -> F.Column:
+    return F.greatest(F.lit(1), F.ceil(p75 / service_rate).cast("int"))
 
 
 def demand_by_slot(staged: DataFrame, config: DemandConfig = DEMAND) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillwise.config import PURCHASING, PurchasingConfig
+from tillwise.sources.schemas import MONEY
 
 SHELF_LIFE, CAPACITY, NO_PACK = "Shelf life", "Capacity", "No feasible pack count"
 
@@ -217,3 +218,45 @@ def stockout_alerts(demand: DataFrame, counts: DataFrame, suppliers: DataFrame)
         .select("site_id", "ingredient_id", "ingredient_name", "supplier_name", "current_stock",
                 "avg_weekly_units", "days_left", "lead_time_days")
     )
+
+
+def ingredient_revenue(staged: DataFrame, items: DataFrame, recipes: DataFrame) -> DataFrame:
+    """Sales per site of all menu items that use an ingredient; repeated recipe rows count once."""
+    sold = staged.groupBy("site_id", F.col("item_desc").alias("item_name")).agg(F.sum(F.col("total").cast(MONEY)).alias("total"))
+    uses = recipes.select("item_id", "ingredient_id").distinct()
+    return (sold.join(items.select("item_name", "item_id"), "item_name").join(uses, "item_id")
+            .groupBy("site_id", "ingredient_id").agg(F.coalesce(F.sum("total"), F.lit(0)).alias("revenue")))
+
+
+def order_within_budget(checked: DataFrame, revenue: DataFrame, budgets: DataFrame | None = None) -> DataFrame:
+    """The packs of each site's order that its budget pays for, ingredients of most ``revenue`` first.
+
+    An ingredient gets as many whole packs as the money left allows, and what remains goes to the
+    next one. ``budgets`` has ``site_id, budget``; a site without one may spend half of what its
+    full order costs. Money is counted in whole ten-thousandths, so that nothing is lost to rounding.
+    One site's order is a list no longer than the catalogue of ingredients.
+    """
+    whole = lambda money: (F.col(money).cast(MONEY) * 10_000).cast("long")
+    line = F.struct((-F.coalesce("revenue", F.lit(0))).alias("rank"), "ingredient_id", F.col("packs"),
+                    whole("purchase_unit_cost").alias("cost"))
+    sites = (checked.where(F.col("reason").isNull()).join(revenue, ["site_id", "ingredient_id"], "left")
+             .groupBy("site_id").agg(F.array_sort(F.collect_list(line)).alias("lines"),
+                                     F.sum(F.col("packs") * whole("purchase_unit_cost")).alias("full_cost")))
+    half = F.call_function("div", F.col("full_cost"), F.lit(2))
+    if budgets is None:
+        sites = sites.withColumn("budget", half)
+    else:
+        sites = sites.join(budgets.select("site_id", whole("budget").alias("budget")), "site_id", "left").withColumn(
+            "budget", F.coalesce("budget", half))
+
+    def fund(state, x):
+        payable = F.when(x["cost"] > 0, F.least(x["packs"], F.call_function("div", state["left"], x["cost"]))).otherwise(x["packs"])
+        return F.struct((state["left"] - payable * x["cost"]).alias("left"), F.concat(state["funded"], F.array(payable)).alias("funded"))
+
+    start = F.struct(F.col("budget").alias("left"), F.array().cast("array<bigint>").alias("funded"))
+    funded = F.aggregate("lines", start, fund)["funded"]
+    rows = sites.select("site_id", F.explode(F.arrays_zip("lines", funded.alias("funded"))).alias("row"))
+    return rows.select(
+        "site_id", "row.lines.ingredient_id", (-F.col("row.lines.rank")).cast("double").alias("revenue"),
+        F.col("row.lines.packs").alias("purchase_units"), F.col("row.funded").alias("funded_units"),
+        (F.col("row.funded") * F.col("row.lines.cost") / 10_000).alias("funded_cost"))

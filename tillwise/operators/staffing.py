@@ -16,6 +16,8 @@ from tillwise.functions.calendar import explode_horizon
 from tillwise.functions.timeofday import (
     format_hms, on_grid, parse_time, slot_pos, slot_start_seconds,
 )
+from tillwise.operators.demand import min_staff
+from tillwise.sources.schemas import MONEY
 
 
 def horizon_dates(df: DataFrame, config: StaffingConfig = STAFFING) -> DataFrame:
@@ -171,3 +173,24 @@ def shift_candidates(workable: DataFrame, staff: DataFrame, patterns: DataFrame,
                 (F.lit(config.slot_hours) * F.col("hourly_rate") * F.col("worked_slots")).alias("cost"),
                 "mask")
     )
+
+
+def staffing_sensitivity(slot_demand: DataFrame, staff: DataFrame, rates: tuple[int, ...],
+                         config: StaffingConfig = STAFFING) -> DataFrame:
+    """Staff hours per week, and the share of staff capacity they take, for each assumed service rate.
+
+    A rate is the number of bills one person serves in a slot. Slots that rosters don't staff are
+    left out. Above 100 percent no roster can cover the demand; the share is NULL without capacity.
+    """
+    people = min_staff(F.col("p75_bills"), F.col("service_rate"))
+    hours = staff.groupBy("site_id").agg(F.sum(
+        (F.col("guaranteed_hours_per_fortnight") + config.overtime_margin).cast(MONEY)).cast("double").alias("capacity"))
+    return (
+        slot_demand.where(on_grid(parse_time("slot_start"), config.slots_per_day))
+        .withColumn("service_rate", F.explode(F.array(*[F.lit(r) for r in rates])))
+        .groupBy("site_id", "service_rate")
+        .agg((F.sum(people) * config.slot_hours).alias("weekly_hours"), F.max(people).alias("peak_people"))
+        .join(hours, "site_id", "left")
+        .select("site_id", "service_rate", "weekly_hours", "peak_people",
+                F.try_divide(200 * F.col("weekly_hours"), F.col("capacity")).alias("capacity_pct"))
+    )

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators import purchasing
 from tillwise.operators.joins import broadcast_if_small
-from tillwise.plans.marts import ingredient_demand, item_dimension
+from tillwise.plans.marts import ingredient_demand, item_dimension, staged
 from tillwise.sources.plan_files import write_plan
-from tillwise.sources.storage import table_location
+from tillwise.sources.storage import materialize, table_location
 from tillwise.sources.tables import read_table
 
 
@@ -30,7 +30,7 @@ def order_lines(spark: SparkSession, base_dir: str, dim: DataFrame | None = None
 
 def purchase_order(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write each site's order as CSV with a header (one folder per site) and return it."""
-    order = order_lines(spark, base_dir).cache()
+    order = materialize(order_lines(spark, base_dir))
     path = table_location(spark, "purchase_order")
     write_plan(order, "order", path)
     return order
@@ -50,7 +50,7 @@ def storage_utilisation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def order_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
-    checked = checked_order(spark, base_dir).cache()
+    checked = materialize(checked_order(spark, base_dir))
     return purchasing.order_kpis(purchasing.purchase_order(checked),
                                  purchasing.excluded_ingredients(checked))
 
@@ -90,3 +90,16 @@ def order_with_lead_times(spark: SparkSession, base_dir: str,
 def stockout_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     return purchasing.stockout_alerts(ingredient_demand(spark, base_dir), read_table(spark, base_dir, "stock_counts"),
                                       read_table(spark, base_dir, "stock_suppliers"))
+
+
+def order_within_budget(spark: SparkSession, base_dir: str, budgets: DataFrame | None = None) -> DataFrame:
+    """Write the part of each site's order that its budget pays for as CSV with a header, and return it.
+
+    ``budgets`` has ``site_id, budget``; by default a site may spend half the cost of its full order.
+    """
+    dim = item_dimension(spark, base_dir)
+    revenue = purchasing.ingredient_revenue(staged(spark, base_dir), broadcast_if_small(dim),
+                                            read_table(spark, base_dir, "recipe_lines"))
+    funded = materialize(purchasing.order_within_budget(checked_order(spark, base_dir, dim), revenue, budgets))
+    write_plan(funded, "funded_order", table_location(spark, "funded_order"))
+    return funded

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwise.operators import menu, quality, sales
+from tillwise.operators import forecast, menu, quality, sales
 from tillwise.plans.marts import item_dimension, slot_demand, staged
 from tillwise.sources.storage import materialize, write_table
 from tillwise.sources.tables import read_table
@@ -191,3 +191,10 @@ def item_margins(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def items_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
     return menu.items_bought_together(materialize(menu.baskets(staged(spark, base_dir))))
+
+
+def forecast_daily_bills(spark: SparkSession, base_dir: str, first: dt.date = dt.date(2025, 1, 6),
+                         fortnights: int = 12) -> DataFrame:
+    """Bills per site and day of consecutive fortnights, each forecast from the sales before it."""
+    daily = materialize(forecast.daily_bills(staged(spark, base_dir)))
+    return forecast.forecast_daily_bills(daily, first, fortnights)

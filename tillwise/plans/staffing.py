@@ -95,3 +95,9 @@ def plan_audit(spark: SparkSession, base_dir: str, config: StaffingConfig = STAF
         read_plan(spark, "edited_schedule", path), dated_demand(spark, base_dir, config),
         workable_slots(spark, base_dir, config), staff(spark, base_dir),
         effective_guarantee(spark, base_dir, config), config)
+
+
+def staffing_sensitivity(spark: SparkSession, base_dir: str, rates: tuple[int, ...] = (2, 3, 4, 5, 6, 7, 8),
+                         config: StaffingConfig = STAFFING) -> DataFrame:
+    """Required staff hours and use of capacity for each assumed number of bills one person serves in a slot."""
+    return staffing.staffing_sensitivity(slot_demand(spark, base_dir), staff(spark, base_dir), rates, config)

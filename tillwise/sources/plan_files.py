@@ -37,6 +37,10 @@ PLAN_SCHEMAS: dict[str, T.StructType] = {
         ("stock_after_delivery", T.DoubleType()), ("purchase_cost", T.DoubleType()),
         ("site_id", T.LongType()),
     ),
+    "funded_order": _schema(
+        ("ingredient_id", T.StringType()), ("revenue", T.DoubleType()), ("purchase_units", T.LongType()),
+        ("funded_units", T.LongType()), ("funded_cost", T.DoubleType()), ("site_id", T.LongType()),
+    ),
 }
 
 
