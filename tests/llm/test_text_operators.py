@@ -42,6 +42,29 @@ def test_repeated_passages_equal_brute_force(documents, monkeypatch, bucket_byte
         assert (got[i]["n_words"], got[i]["n_removed"], got[i]["kept_text"], got[i]["score"]) == (len(w), len(gone), kept, 7)
 
 
+def test_a_line_shared_by_many_texts_is_split_and_loses_no_window(documents, monkeypatch):
+    """Made up for the test: one line between random words, in texts of which some are copies."""
+    rng = random.Random(8)
+    text = lambda k: " ".join(f"w{rng.randrange(10**6)}" for _ in range(k))
+    line = text(16)
+    texts = [f"{text(40)} {line} {text(40)}" for _ in range(400)]
+    texts += [t.split(" ", 9)[9] for t in texts[:20]]
+    words = passages.lay_out(texts)
+    hashes = passages.RunningHash(passages.word_hashes(words))
+    most = lambda crowded: max(Counter(passages.window_runs(words, hashes, 35, 5, crowded)[2].tolist()).values())
+    assert most(np.zeros(1, bool)) >= 400 and most(np.ones(1, bool)) <= 10
+
+    monkeypatch.setattr(passages, "BUCKET_BYTES", 2_000)
+    docs = documents(texts)
+    marked = passages.crowded_buckets(docs, 35, 5, 150)
+    assert 0 < marked.sum() < 30
+    windows = Counter(tuple(w[i:i + 35]) for w in map(str.split, texts) for i in range(len(w) - 34))
+    for row in passages.remove_repeated_passages(docs).collect():
+        w = texts[row["doc_id"]].split()
+        gone = {k + j for k in range(len(w) - 34) if windows[tuple(w[k:k + 35])] > 1 for j in range(35)}
+        assert row["n_removed"] == len(gone) == (0 if 20 <= row["doc_id"] < 400 else 87)
+
+
 def test_windows_with_one_hash_are_told_apart(monkeypatch):
     monkeypatch.setattr(passages.RunningHash, "of", lambda self, starts, ends: np.zeros(len(starts), np.uint64))
     strings = [b"a b c", b"d e f", b"a b c", b"g h i"]

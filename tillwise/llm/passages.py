@@ -4,7 +4,8 @@ A window is a run of 35 words. Windows are counted without writing each one out:
 every window has a minimiser, the smallest hash among its 5-word runs, and
 consecutive windows with the same minimiser travel as one packed string (a
 super-k-mer) to the bucket of that minimiser. Equal windows have equal minimisers, so
-a bucket holds all occurrences of its windows and counts them by sorting.
+a bucket holds all occurrences of its windows and counts them by sorting. Buckets are
+weighed first, and the windows of crowded ones are dealt again by a longer minimiser.
 """
 
 from __future__ import annotations
@@ -19,11 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillwise.llm.common import split_counts, text_chunks
-from tillwise.llm.textbytes import RunningHash, lay_out, lay_out_bytes, word_hashes
+from tillwise.llm.textbytes import RunningHash, Words, lay_out, lay_out_bytes, word_hashes
 
 WINDOW = 35
 MINIMISER = 5
 BUCKET_BYTES = 2_000_000  # text per bucket; its packed strings are some three times as long
+CROWDED = 8               # a bucket whose strings take this many times BUCKET_BYTES is split
 PACK_CHARS = 8_000_000    # text whose strings are packed together
 FILTER_BITS = 22
 RESULTS = ("n_words", "n_removed", "kept_text")
@@ -39,30 +41,70 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(least[:len(least) - rest], least[rest:])
 
 
-def super_kmers(texts: list[str], window: int, minimiser: int):
-    """Yield (text number, first word, minimiser hash, packed words) for runs of windows."""
-    words = lay_out(texts)
+def minimisers(hashes: RunningHash, words: int, window: int, length: int) -> np.ndarray:
+    """For each window start: the smallest hash among the runs of ``length`` words in the window."""
+    starts = np.arange(words - length + 1)
+    return sliding_minimum(hashes.of(starts, starts + length), window - length + 1)
+
+
+def window_runs(words: Words, hashes: RunningHash, window: int, minimiser: int, crowded: np.ndarray):
+    """First start, last start and key of runs of neighbouring windows that share their key.
+
+    The key is the minimiser, and its remainder by ``len(crowded)`` names the bucket. Where that bucket
+    is marked in ``crowded``, a second minimiser of nearly the window's length takes its place. A
+    line shared by very many texts has one minimiser everywhere, but the second one also
+    depends on what surrounds the line. Both follow from the window's words alone.
+    """
     spare = words.counts() - window + 1
     has = np.flatnonzero(spare > 0)
     if not len(has):
-        return
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
     spare = spare[has]
     edges = np.cumsum(spare) - spare
     at = np.repeat(words.first[has] - edges, spare) + np.arange(spare.sum())
-    runs = len(words.ends) - minimiser + 1
-    shingles = RunningHash(word_hashes(words)).of(np.arange(runs), np.arange(runs) + minimiser)
-    least = sliding_minimum(shingles, window - minimiser + 1)[at]
-    new = np.concatenate(([True], (least[1:] != least[:-1]) | (np.diff(at) != 1)))
+    keys = minimisers(hashes, len(words.ends), window, minimiser)[at]
+    split = crowded[keys % np.uint64(len(crowded))]
+    if split.any():
+        keys[split] = minimisers(hashes, len(words.ends), window, max(minimiser, window - minimiser))[at[split]]
+    new = np.concatenate(([True], (keys[1:] != keys[:-1]) | (np.diff(at) != 1)))
     begin = np.flatnonzero(new)
     end = np.append(begin[1:], len(at)) - 1
-    text = np.searchsorted(words.first, at[begin], side="right") - 1
+    return at[begin], at[end], keys[begin]
+
+
+def super_kmers(texts: list[str], window: int, minimiser: int, crowded: np.ndarray):
+    """Yield (text number, first word, key, packed words) for runs of windows."""
+    words = lay_out(texts)
+    begin, end, keys = window_runs(words, RunningHash(word_hashes(words)), window, minimiser, crowded)
+    if not len(begin):
+        return
+    text = np.searchsorted(words.first, begin, side="right") - 1
     data = words.data.tobytes()
-    first_byte, last_byte = words.starts[at[begin]], words.ends[at[end] + window - 1]
-    for t, word, key, a, b in zip(text.tolist(), (at[begin] - words.first[text]).tolist(), least[begin].tolist(),
+    first_byte, last_byte = words.starts[begin], words.ends[end + window - 1]
+    for t, word, key, a, b in zip(text.tolist(), (begin - words.first[text]).tolist(), keys.tolist(),
                                   first_byte.tolist(), last_byte.tolist()):
         yield t, word, key, data[a:b]
 
 
+def crowded_buckets(docs: DataFrame, window: int, minimiser: int, buckets: int) -> np.ndarray:
+    """Mark the buckets whose strings take over ``CROWDED`` times the text meant for one; equal strings of a chunk count once."""
+    def weigh(batches):
+        for batch in batches:
+            for _, texts in text_chunks(batch.column("text").to_pylist()):
+                words = lay_out(texts)
+                hashes = RunningHash(word_hashes(words))
+                begin, end, keys = window_runs(words, hashes, window, minimiser, np.zeros(buckets, bool))
+                _, once = np.unique(hashes.of(begin, end + window), return_index=True)
+                bucket, place = np.unique(keys[once] % np.uint64(buckets), return_inverse=True)
+                size = np.bincount(place, words.ends[end[once] + window - 1] - words.starts[begin[once]], len(bucket))
+                yield pa.RecordBatch.from_arrays([pa.array(bucket.astype(np.int64)), pa.array(size.astype(np.int64))], ["bucket", "bytes"])
+
+    sizes = docs.select("text").mapInArrow(weigh, "bucket long, bytes long").groupBy("bucket").agg(F.sum("bytes").alias("bytes"))
+    marked = np.zeros(buckets, bool)
+    marked[[r["bucket"] for r in sizes.where(F.col("bytes") > CROWDED * BUCKET_BYTES).select("bucket").collect()]] = True
+    return marked
+
+
 def repeated_windows(strings: list[bytes], twice: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     """(string, position) of each window that occurs more than once in a bucket.
 
@@ -106,6 +148,7 @@ def repeated_spans(docs: DataFrame, window: int, minimiser: int) -> DataFrame:
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = split_counts(size, BUCKET_BYTES)
+    marked = np.packbits(crowded_buckets(docs, window, minimiser, buckets))  # a bit for each BUCKET_BYTES of text
     id_field = T.StructField("doc_id", docs.schema["doc_id"].dataType)
     listed = lambda kind: T.ArrayType(kind)
     schema = T.StructType([
@@ -121,13 +164,14 @@ def repeated_spans(docs: DataFrame, window: int, minimiser: int) -> DataFrame:
         into very many documents reaches its bucket once per pack.
         """
         squeeze = zstandard.ZstdCompressor(level=3).compress
+        crowded = np.unpackbits(marked, count=buckets).astype(bool)
         for batch in batches:
             ids, keys = batch.column("doc_id"), batch.column("key")
             for first, texts in text_chunks(batch.column("text").to_pylist(), PACK_CHARS):
                 where = defaultdict(list)
                 least = {}
                 for offset, part in text_chunks(texts):
-                    for text, word, key, string in super_kmers(part, window, minimiser):
+                    for text, word, key, string in super_kmers(part, window, minimiser, crowded):
                         where[string].append((first + offset + text, word))
                         least[string] = key
                 by_bucket = defaultdict(lambda: ([], [], [], []))
@@ -189,9 +233,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, minimiser: i
     keyed = docs.withColumn("_text_key", F.xxhash64("text"))
     spans = repeated_spans(keyed.select("doc_id", "text", F.col("_text_key").alias("key")), window, minimiser)
     spans = spans.groupBy(F.col("doc_id").alias("_span_id"), F.col("key").alias("_span_key")).agg(
-        F.collect_list("begin").alias("_begins"), F.collect_list("end").alias("_ends"))
+        F.collect_set(F.struct("begin", "end")).alias("_spans"))  # rows that repeat have equal spans
     same = F.col("doc_id").eqNullSafe(F.col("_span_id")) & (F.col("_text_key") == F.col("_span_key"))
-    joined = keyed.join(spans, same, "left").select(*docs.columns, "_begins", "_ends")
+    joined = keyed.join(spans, same, "left").select(
+        *docs.columns, F.col("_spans.begin").alias("_begins"), F.col("_spans.end").alias("_ends"))
     schema = T.StructType([*docs.schema.fields, T.StructField("n_words", T.LongType()),
                            T.StructField("n_removed", T.LongType()), T.StructField("kept_text", T.StringType())])
     names = schema.names
