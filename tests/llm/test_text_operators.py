@@ -88,6 +88,18 @@ def test_text_counts_equal_brute_force(documents):
         assert not (row["base_failed"] and row["kept"])
 
 
+def test_one_text_is_kept_at_a_clean_host_and_dropped_at_a_poor_one(spark):
+    rows = spark.range(9000).selectExpr(
+        "id AS doc_id", "100L AS n_words", "500L AS word_chars", "0L AS n_dup_lines", "0L AS n_repeat_words",
+        "CASE WHEN id < 4000 THEN 'clean' WHEN id < 8000 THEN 'poor' ELSE concat('small', id div 4) END AS source",
+        "CASE WHEN id % 4000 < if(id < 4000, 8, 200) AND id < 8000 OR id BETWEEN 8000 AND 8003 THEN 50L ELSE 0L END AS n_symbols")
+    got = {r["doc_id"]: r for r in judge_hosts(rows).collect()}
+    assert got[0]["rule_failed"] and got[0]["kept"] and got[4000]["rule_failed"] and not got[4000]["kept"]
+    assert all(r["kept"] for r in got.values() if not r["rule_failed"])
+    assert got[8000]["host_failure_rate"] < 0.5  # four failures of four documents may be chance
+    assert got[0]["host_failure_rate"] == pytest.approx(0.002, rel=0.2) and got[4000]["host_failure_rate"] == pytest.approx(0.05, rel=0.2)
+
+
 def test_a_failing_host_takes_its_documents_along(spark):
     good = " ".join(f"word{i}" for i in range(80))
     rows = [(i, good if i % 20 == 0 else "short", "bad") for i in range(100)]

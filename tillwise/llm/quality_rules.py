@@ -69,7 +69,27 @@ def with_text_counts(docs: DataFrame) -> DataFrame:
         "_words", "_lines", "_slots", "_shared", "_repeats")
 
 
-def judge_hosts(counted: DataFrame, host: str = "source", reject_rate: float = 0.8) -> DataFrame:
+def fit_prior(hosts: DataFrame) -> tuple[float, float]:
+    """Mean and strength, in documents, of the beta prior of failure rates, from ``_n`` and ``_failed`` per host.
+
+    Hosts weigh as their documents do, and only the spread beyond what chance gives rates of so
+    many documents counts. Hosts that differ by chance alone all get nearly the mean.
+    """
+    n, failed = F.col("_n").cast("double"), F.col("_failed").cast("double")
+    total = hosts.agg(F.count("*").alias("hosts"), F.sum(n).alias("n"), F.sum(n * n).alias("squares"),
+                      F.sum(failed).alias("failed"), F.sum(failed * failed / n).alias("between")).first()
+    if not total["hosts"]:
+        return 0.5, 1.0
+    mean = min(max(total["failed"] / total["n"], 1e-6), 1 - 1e-6)
+    between = (total["between"] - total["failed"] ** 2 / total["n"]) / (mean * (1 - mean))
+    chance = total["hosts"] - 1
+    room = total["n"] - total["squares"] / total["n"] - chance
+    share = (between - chance) / room if room > 1e-9 else 0.0
+    return mean, 1 / min(max(share, 1e-6), 0.5) - 1
+
+
+def judge_hosts(counted: DataFrame, host: str = "source", reject_rate: float = 0.8,
+                own_odds: float = OWN_FAILURE_ODDS) -> DataFrame:
     """Add ``base_failed``, ``rule_failed``, ``host_failure_rate`` and ``kept`` to counted documents.
 
     ``base_failed``: under 50 words, or over half of the words in repeated runs.
@@ -77,22 +97,19 @@ def judge_hosts(counted: DataFrame, host: str = "source", reject_rate: float = 0
     in thirty words. A host's failure rate is shrunk towards that of all hosts by a beta prior
     fitted to their rates, so a host with few documents is not judged by chance. That rate is
     the chance that a document is junk; failing a rule multiplies its odds by
-    ``OWN_FAILURE_ODDS``. A document is kept unless it fails the base rules or its chance reaches
+    ``own_odds``. A document is kept unless it fails the base rules or its chance reaches
     ``reject_rate``. So one that fails another rule stays only where hardly any document fails.
     A null host is a host of its own. Columns named like the results are replaced.
     """
     base = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     more = (3 * F.col("n_symbols") > F.col("n_words")) | (30 * F.col("n_dup_lines") > F.col("n_words"))
     rows = stored(counted.drop("host_failure_rate", "kept").withColumn("base_failed", base).withColumn("rule_failed", base | more))
-    hosts = rows.groupBy(F.col(host).alias("_host")).agg(
-        F.count("*").alias("_n"), F.count_if("rule_failed").alias("_failed")).withColumn("_rate", F.col("_failed") / F.col("_n"))
-    hosts = stored(hosts)
-    prior = hosts.agg(F.avg("_rate").alias("mean"), F.var_pop("_rate").alias("spread")).first()
-    mean = min(max(prior["mean"] or 0.0, 1e-6), 1 - 1e-6)
-    strength = min(max(mean * (1 - mean) / max(prior["spread"] or 0.0, 1e-9) - 1, 1.0), 1e6)
+    hosts = stored(rows.groupBy(F.col(host).alias("_host")).agg(
+        F.count("*").alias("_n"), F.count_if("rule_failed").alias("_failed")))
+    mean, strength = fit_prior(hosts)
     shrunk = (F.col("_failed") + mean * strength) / (F.col("_n") + strength)
     hosts = hosts.select("_host", shrunk.alias("host_failure_rate"))
     rate = F.col("host_failure_rate")
-    junk = F.when(F.col("rule_failed"), OWN_FAILURE_ODDS * rate / (OWN_FAILURE_ODDS * rate + 1 - rate)).otherwise(rate)
+    junk = F.when(F.col("rule_failed"), own_odds * rate / (own_odds * rate + 1 - rate)).otherwise(rate)
     return rows.join(hosts, F.col(host).eqNullSafe(F.col("_host"))).drop("_host").withColumn(
         "kept", ~F.col("base_failed") & (junk < reject_rate))
