@@ -184,5 +184,5 @@ def pack_sequences(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: in
 
     schema = T.StructType([*pieces.schema.fields, T.StructField("sequence_id", T.LongType()),
                            T.StructField("offset", T.LongType())])
-    dealt = pieces.withColumn("packing_group", F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)))
+    dealt = pieces.withColumn("packing_group", F.pmod(F.xxhash64(*pieces.columns), F.lit(groups)))
     return dealt.groupBy("packing_group").applyInPandas(place, schema)
