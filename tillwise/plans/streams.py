@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillwise.sources.storage import source_scoped_location
 from tillwise.streaming import jobs
-from tillwise.streaming.sources import pos_export_stream
+from tillwise.streaming.sources import pos_export_stream, pos_table_stream
 
 
 def _stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -50,5 +50,5 @@ def silent_till_alerts(spark: SparkSession, base_dir: str, least: int = 2) -> Da
     """
     root = source_scoped_location(spark, "stream_busy_slots", base_dir)
     log, checkpoint = posixpath.join(root, "log"), posixpath.join(root, "_checkpoint")
-    jobs.start_live_figures(_stream(spark, base_dir), jobs.busy_slots, log, checkpoint).awaitTermination()
+    jobs.start_live_figures(pos_table_stream(spark, base_dir), jobs.busy_slots, log, checkpoint).awaitTermination()
     return jobs.silent_tills(jobs.latest_per_key(spark.read.parquet(log), ["site_id", "date"]), least)
