@@ -26,3 +26,7 @@ def base(request, spark, tmp_path):
 def test_silent_tills_of_a_stored_table(spark, base):
     found = streams.silent_till_alerts(spark, base).drop("site_id", "date").collect()
     assert as_bag(found) == as_bag([("10:30", "12:30", 4), ("13:00", "01:00", 24)])
+
+
+def test_daily_revenue_of_a_stored_table(spark, base):
+    assert as_bag(streams.streaming_daily_revenue(spark, base).collect()) == [(1, dt.date(2024, 1, 5), 7.5, 2, 3)]

@@ -37,7 +37,7 @@ def streaming_slot_bills(spark: SparkSession, base_dir: str) -> DataFrame:
 def streaming_daily_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     root = source_scoped_location(spark, "stream_daily_revenue", base_dir)
     log, checkpoint = posixpath.join(root, "log"), posixpath.join(root, "_checkpoint")
-    jobs.start_live_figures(_stream(spark, base_dir), jobs.daily_revenue, log, checkpoint).awaitTermination()
+    jobs.start_live_figures(pos_table_stream(spark, base_dir), jobs.daily_revenue, log, checkpoint).awaitTermination()
     current = jobs.latest_per_key(spark.read.parquet(log), ["site_id", "date"])
     return current.select("site_id", "date", F.col("revenue").cast("double"), "bills", "lines")
 
