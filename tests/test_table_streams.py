@@ -30,3 +30,8 @@ def test_silent_tills_of_a_stored_table(spark, base):
 
 def test_daily_revenue_of_a_stored_table(spark, base):
     assert as_bag(streams.streaming_daily_revenue(spark, base).collect()) == [(1, dt.date(2024, 1, 5), 7.5, 2, 3)]
+
+
+def test_raw_ingest_of_a_stored_table(spark, base):
+    found = streams.streaming_pos_ingest(spark, base).select("bill_number", "item_desc", "date").collect()
+    assert as_bag(found) == as_bag([(b, "TEA", dt.date(2024, 1, 5)) for b in ("B1", "B1", "B2")])

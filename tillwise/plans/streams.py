@@ -23,7 +23,7 @@ def _stream(spark: SparkSession, base_dir: str) -> DataFrame:
 def streaming_pos_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     root = source_scoped_location(spark, "stream_raw", base_dir)
     table, checkpoint = posixpath.join(root, "table"), posixpath.join(root, "_checkpoint")
-    jobs.start_raw_ingest(_stream(spark, base_dir), table, checkpoint).awaitTermination()
+    jobs.start_raw_ingest(pos_table_stream(spark, base_dir), table, checkpoint).awaitTermination()
     return spark.read.parquet(table).select(*jobs.RAW_STREAM_COLUMNS)
 
 

@@ -43,7 +43,8 @@ def start_raw_ingest(stream: DataFrame, table_path: str, checkpoint: str,
                      available_now: bool = True, interval: str | None = None) -> StreamingQuery:
     """Append cleaned export rows to the raw table (partitioned by date), exactly once."""
     cleaned = stream.withColumns({c: clean_text(c) for c in ("bill_number", "item_desc", "category")})
-    writer = (cleaned.select(*RAW_STREAM_COLUMNS).writeStream.format("parquet")
+    # Rows are gathered by date first: otherwise every task would write a file for every date.
+    writer = (cleaned.select(*RAW_STREAM_COLUMNS).hint("rebalance", "date").writeStream.format("parquet")
               .option("checkpointLocation", checkpoint).option("path", table_path)
               .partitionBy("date").outputMode("append"))
     return _trigger(writer, available_now, interval).start()
