@@ -35,3 +35,8 @@ def test_daily_revenue_of_a_stored_table(spark, base):
 def test_raw_ingest_of_a_stored_table(spark, base):
     found = streams.streaming_pos_ingest(spark, base).select("bill_number", "item_desc", "date").collect()
     assert as_bag(found) == as_bag([(b, "TEA", dt.date(2024, 1, 5)) for b in ("B1", "B1", "B2")])
+
+
+def test_slot_bills_of_a_stored_table(spark, base):
+    found = streams.streaming_slot_bills(spark, base).select("slot_start", "bills").collect()
+    assert as_bag(found) == [("10:00:00", 1), ("12:30:00", 1)]

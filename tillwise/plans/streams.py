@@ -13,11 +13,7 @@ from pyspark.sql import functions as F
 
 from tillwise.sources.storage import source_scoped_location
 from tillwise.streaming import jobs
-from tillwise.streaming.sources import pos_export_stream, pos_table_stream
-
-
-def _stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    return pos_export_stream(spark, base_dir, file_glob="pos_lines.parquet")
+from tillwise.streaming.sources import pos_table_stream
 
 
 def streaming_pos_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -30,7 +26,7 @@ def streaming_pos_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 def streaming_slot_bills(spark: SparkSession, base_dir: str) -> DataFrame:
     root = source_scoped_location(spark, "stream_slot_bills", base_dir)
     log, checkpoint = posixpath.join(root, "log"), posixpath.join(root, "_checkpoint")
-    jobs.start_live_figures(_stream(spark, base_dir), jobs.slot_bill_counts, log, checkpoint).awaitTermination()
+    jobs.start_live_figures(pos_table_stream(spark, base_dir), jobs.slot_bill_counts, log, checkpoint).awaitTermination()
     return jobs.latest_per_key(spark.read.parquet(log), ["site_id", "date", "slot_start"])
 
 
