@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwise.config import STAFFING
 from tillwise.operators import demand, items, purchasing, roster_reports, sales, staffing
-from tillwise.operators.numbering import number_rows
+from tillwise.operators.numbering import number_by_group, number_rows
 from tillwise.operators.staging import staged_lines
 
 POS_COLS = ("site_id long, date date, bill_number string, item_desc string, transaction_time string, "
@@ -167,3 +167,10 @@ def test_heatmap_keeps_all_weekdays(spark):
     out = sales.weekday_hour_heatmap(lines(spark, rows)).orderBy("day_of_week").collect()
     assert [r.day_of_week for r in out] == list(range(7))
     assert out[1].h10 == 1 and out[0].h10 is None
+
+
+def test_numbers_by_group_read_the_rows_once(spark):
+    rows = [(None, 1), (3, 2), (1, 5), (3, 1), (1, None), (3, 2)]
+    numbered = number_by_group(spark.createDataFrame(rows, "g int, k int"), "g", [F.col("k").asc_nulls_last()], "n")
+    assert [tuple(r) for r in numbered.orderBy("n").collect()] == [(1, 5, 1), (1, None, 2), (3, 1, 3), (3, 2, 4), (3, 2, 5), (None, 1, 6)]
+    assert "rangepartitioning" not in numbered._jdf.queryExecution().executedPlan().toString()

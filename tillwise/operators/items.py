@@ -7,27 +7,30 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.keys import surrogate_key
 from tillwise.functions.timeofday import format_hms
-from tillwise.operators.numbering import number_rows
+from tillwise.operators.numbering import number_by_group, number_rows
 from tillwise.operators.staging import MONEY_COLUMNS, money_to_decimal
 
 
-def most_frequent(df: DataFrame, keys: list[str], value: str, out: str) -> DataFrame:
-    """Per ``keys``, the ``value`` on most rows; NULL is a value and can win.
+def most_frequent(df: DataFrame, keys: list[str], value: str, out: str, times: Column | None = None) -> DataFrame:
+    """Per ``keys``, the ``value`` on most rows; NULL is a value and can win. A row counts ``times``, or once.
 
     Ties go to the smallest value in code point order, NULL last. One partial
     aggregation of (key, value) counts, then a ``min`` over a struct that orders by
     count descending, NULL-ness and value: no window, no per-key sort.
     """
-    counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("__n"))
+    counts = df.groupBy(*keys, value).agg((F.count(F.lit(1)) if times is None else F.sum(times)).alias("__n"))
     best = F.min(F.struct((-F.col("__n")).alias("n"), F.col(value).isNull().alias("z"),
                           F.col(value).alias("v")))
     return counts.groupBy(*keys).agg(best["v"].alias(out))
 
 
 def canonical_category(lines: DataFrame) -> DataFrame:
-    """(item_name, category): the cleaned category seen on most lines of each cleaned name."""
-    named = lines.select(F.col("item_desc").alias("item_name"), "category")
-    return most_frequent(named, ["item_name"], "category", "category")
+    """(item_name, category): the cleaned category seen on most lines of each cleaned name.
+
+    ``lines`` may be counted before: a column ``times`` says how often each row occurs.
+    """
+    times = F.col("times") if "times" in lines.columns else None
+    return most_frequent(lines.withColumnRenamed("item_desc", "item_name"), ["item_name"], "category", "category", times)
 
 
 def assign_item_ids(items: DataFrame) -> DataFrame:
@@ -75,14 +78,13 @@ def item_lookup(items: DataFrame) -> DataFrame:
 
 
 def fact_order(df: DataFrame) -> list[Column]:
-    """Transaction order: date, site, bill, time (NULL last), item, then the other columns."""
-    cols = ["date", "site_id", "bill_number", "transaction_time", "item_id",
+    """Transaction order within a date: site, bill, time (NULL last), item, then the other columns."""
+    cols = ["site_id", "bill_number", "transaction_time", "item_id",
             "time_parse_failed", "quantity", *MONEY_COLUMNS]
     return [F.col(c).asc_nulls_last() for c in cols]
 
 
-def build_transaction_fact(staged: DataFrame, items: DataFrame,
-                           partitions: int | None = None) -> DataFrame:
+def build_transaction_fact(staged: DataFrame, items: DataFrame) -> DataFrame:
     """Staged lines linked to item ids and numbered ``TXN%06d``; duplicates kept.
 
     ``staged`` comes from :func:`tillwise.operators.staging.staged_lines`; pass
@@ -95,7 +97,7 @@ def build_transaction_fact(staged: DataFrame, items: DataFrame,
                 format_hms(F.col("time_s")).alias("transaction_time"),
                 "time_parse_failed", "item_id", "quantity", *MONEY_COLUMNS)
     )
-    numbered = number_rows(linked, fact_order(linked), "__row", partitions)
+    numbered = number_by_group(linked, "date", fact_order(linked), "__row")
     return numbered.select(
         surrogate_key("TXN", 6, F.col("__row")).alias("transaction_id"),
         "site_id", "bill_number", "date", "transaction_time", "time_parse_failed",

@@ -7,6 +7,10 @@ each partition, and numbered as the partition's offset plus the position inside
 The partitioned rows are checkpointed once: positions and counts come from the same
 rows, whichever columns each of them needs. The counts are one row per partition, a
 proven small broadcast.
+
+Where the order begins with a column of many values of like size, such as the date of a
+sale, :func:`number_by_group` takes each value as a partition. That computes the rows once,
+where a range partition also samples them, and stores none in between.
 """
 
 from __future__ import annotations
@@ -16,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillwise.sources.storage import materialize
 
-_PID, _MID, _N, _OFF = "__pid", "__mid", "__n", "__off"
+_PID, _MID, _N, _OFF, _GROUP = "__pid", "__mid", "__n", "__off", "__group"
 
 
 def number_rows(df: DataFrame, order: list[Column], name: str,
@@ -42,3 +46,22 @@ def number_rows(df: DataFrame, order: list[Column], name: str,
         .withColumn(name, F.col(_OFF) + position + 1)
         .drop(_PID, _MID, _OFF)
     )
+
+
+def number_by_group(df: DataFrame, group: str, order: list[Column], name: str) -> DataFrame:
+    """Add ``name``: each row's 1-based position by ``group`` (NULL last), then in ``order``.
+
+    All rows of a group come out of one task, sorted, so a write partitioned by ``group`` needs no
+    further shuffle. The groups are ordered in one task and broadcast: one row each.
+    """
+    before = Window.orderBy(F.col(_GROUP).asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        df.groupBy(F.col(group).alias(_GROUP)).agg(F.count(F.lit(1)).alias(_N))
+        .select(_GROUP, F.coalesce(F.sum(_N).over(before), F.lit(0)).alias(_OFF))
+    )
+    ranked = df.withColumn(name, F.row_number().over(Window.partitionBy(group).orderBy(*order)))
+    return (
+        ranked.join(F.broadcast(offsets), F.col(group).eqNullSafe(F.col(_GROUP)))
+        .withColumn(name, F.col(_OFF) + F.col(name))
+        .drop(_GROUP, _OFF)
+    )
