@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.operators.numbering import number_rows
+from tillwise.operators.numbering import number_by_group
 
 PREFIX = "TXN"
 MOST_BATCHES = 999_999
@@ -27,12 +27,13 @@ def number_label(number: Column) -> Column:
 
 
 def sales_order() -> list[Column]:
-    return [F.col(c).asc_nulls_last() for c in (*GROUP, *WITHIN)]
+    """The order of the lines of a date."""
+    return [F.col(c).asc_nulls_last() for c in ("site_id", *WITHIN)]
 
 
 def first_ids(lines: DataFrame) -> DataFrame:
     """Number staged ``lines`` in the order of date, site, bill, time (NULL last) and item; ``batch`` is 0."""
-    numbered = number_rows(lines, sales_order(), "__row")
+    numbered = number_by_group(lines, "date", sales_order(), "__row")
     return numbered.select(F.concat(F.lit(PREFIX), number_label(F.col("__row"))).alias("transaction_id"), *lines.columns,
                            F.lit(0).alias("batch"))
 
@@ -57,8 +58,8 @@ def later_ids(stored: DataFrame, lines: DataFrame, batch: int) -> DataFrame:
     """
     if not 0 < batch <= MOST_BATCHES:
         raise ValueError(f"batch {batch} is not between 1 and {MOST_BATCHES}")
-    numbered = number_rows(lines, sales_order(), "__row")
-    groups = numbered.select(*GROUP).distinct()
+    numbered = number_by_group(lines, "date", sales_order(), "__row")
+    groups = lines.select(*GROUP).distinct()
     known = stored.join(groups, [*GROUP], "left_semi").select("transaction_id", *GROUP, *WITHIN)
     together = known.unionByName(numbered, allowMissingColumns=True)
     order = [F.col(c).asc_nulls_last() for c in (*WITHIN, "transaction_id")]
