@@ -8,4 +8,5 @@ from pyspark.sql import functions as F
 
 def surrogate_key(prefix: str, width: int, n: Column) -> Column:
     """``prefix`` plus n zero-padded to ``width`` digits, widening past it (ITM999, ITM1000)."""
-    return F.format_string(f"{prefix}%0{width}d", n)
+    digits = n.cast("string")
+    return F.concat(F.lit(prefix), F.when(n < 10**width, F.lpad(digits, width, "0")).otherwise(digits))

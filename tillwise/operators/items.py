@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.keys import surrogate_key
-from tillwise.functions.timeofday import format_hms
+from tillwise.functions.timeofday import format_hms, read_hms
 from tillwise.operators.numbering import number_by_group, number_rows
 from tillwise.operators.staging import MONEY_COLUMNS, money_to_decimal
 
@@ -77,6 +77,12 @@ def item_lookup(items: DataFrame) -> DataFrame:
     return items.select("item_name", "item_id", "stock_multiplier")
 
 
+def lines_of_fact(fact: DataFrame) -> DataFrame:
+    """The sales ``fact`` as staged lines that demand can be counted from; items go by their id, not their name."""
+    return fact.select("site_id", "date", "bill_number", "quantity", "time_parse_failed",
+                       F.col("item_id").alias("item_desc"), read_hms("transaction_time").alias("time_s"))
+
+
 def fact_order(df: DataFrame) -> list[Column]:
     """Transaction order within a date: site, bill, time (NULL last), item, then the other columns."""
     cols = ["site_id", "bill_number", "transaction_time", "item_id",
@@ -84,11 +90,12 @@ def fact_order(df: DataFrame) -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in cols]
 
 
-def build_transaction_fact(staged: DataFrame, items: DataFrame) -> DataFrame:
+def build_transaction_fact(staged: DataFrame, items: DataFrame, unique_names: bool = False) -> DataFrame:
     """Staged lines linked to item ids and numbered ``TXN%06d``; duplicates kept.
 
     ``staged`` comes from :func:`tillwise.operators.staging.staged_lines`; pass
-    ``items`` through a size-checked broadcast when it is a materialised dimension.
+    ``items`` through a size-checked broadcast when it is a materialised dimension. If no
+    item name occurs twice in it (``unique_names``), lines are counted without looking items up.
     """
     linked = (
         money_to_decimal(staged)
@@ -97,7 +104,7 @@ def build_transaction_fact(staged: DataFrame, items: DataFrame) -> DataFrame:
                 format_hms(F.col("time_s")).alias("transaction_time"),
                 "time_parse_failed", "item_id", "quantity", *MONEY_COLUMNS)
     )
-    numbered = number_by_group(linked, "date", fact_order(linked), "__row")
+    numbered = number_by_group(linked, "date", fact_order(linked), "__row", staged if unique_names else None)
     return numbered.select(
         surrogate_key("TXN", 6, F.col("__row")).alias("transaction_id"),
         "site_id", "bill_number", "date", "transaction_time", "time_parse_failed",

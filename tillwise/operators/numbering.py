@@ -48,15 +48,16 @@ def number_rows(df: DataFrame, order: list[Column], name: str,
     )
 
 
-def number_by_group(df: DataFrame, group: str, order: list[Column], name: str) -> DataFrame:
+def number_by_group(df: DataFrame, group: str, order: list[Column], name: str, counted: DataFrame | None = None) -> DataFrame:
     """Add ``name``: each row's 1-based position by ``group`` (NULL last), then in ``order``.
 
     All rows of a group come out of one task, sorted, so a write partitioned by ``group`` needs no
-    further shuffle. The groups are ordered in one task and broadcast: one row each.
+    further shuffle. The groups are ordered in one task and broadcast: one row each. Their rows are
+    counted in ``counted``, if given: it has as many rows of each group as ``df``, but takes less to compute.
     """
     before = Window.orderBy(F.col(_GROUP).asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        df.groupBy(F.col(group).alias(_GROUP)).agg(F.count(F.lit(1)).alias(_N))
+        (counted or df).groupBy(F.col(group).alias(_GROUP)).agg(F.count(F.lit(1)).alias(_N))
         .select(_GROUP, F.coalesce(F.sum(_N).over(before), F.lit(0)).alias(_OFF))
     )
     ranked = df.withColumn(name, F.row_number().over(Window.partitionBy(group).orderBy(*order)))

@@ -80,22 +80,25 @@ def rebuild_marts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rebuild the four marts from scratch into a new generation, then switch to it.
 
     Readers follow the ``_current`` pointer, so they see either the old four marts
-    or the new four, never a mix. Staging stays a lazy plan; only the item
-    dimension is checkpointed, because the fact and ingredient demand join it.
+    or the new four, never a mix. Staging stays a lazy plan that runs once, for the
+    fact; both demand marts are counted from the new fact, whose texts are clean and whose
+    times are parsed. The item dimension is checkpointed, since the fact joins it.
     """
     root = table_location(spark, "marts")
     generation = posixpath.join(root, f"gen-{uuid.uuid4().hex}")
     dim = marts.item_dimension(spark, base_dir)
     dim.write.mode("overwrite").parquet(posixpath.join(generation, "dim_items"))
     dim = broadcast_if_small(spark.read.parquet(posixpath.join(generation, "dim_items")))
-    lines = marts.staged(spark, base_dir)
-    (items.build_transaction_fact(lines, dim).write.mode("overwrite").partitionBy("date")
-     .parquet(posixpath.join(generation, "fact_transactions")))
+    fact = items.build_transaction_fact(marts.staged(spark, base_dir), dim, unique_names=True)
+    fact_path = posixpath.join(generation, "fact_transactions")
+    fact.write.mode("overwrite").partitionBy("date").parquet(fact_path)
+    lines = items.lines_of_fact(spark.read.schema(fact.schema).parquet(fact_path))
     demand.demand_by_slot(lines).write.mode("overwrite").parquet(
         posixpath.join(generation, "ref_demand_by_slot"))
     recipes = broadcast_if_small(read_table(spark, base_dir, "recipe_lines"))
     ingredients = broadcast_if_small(read_table(spark, base_dir, "ingredients"))
-    usage = demand.weekly_usage(demand.weekly_item_sales(lines), dim, recipes)
+    by_id = dim.withColumn("item_name", F.col("item_id"))
+    usage = demand.weekly_usage(demand.weekly_item_sales(lines), by_id, recipes)
     demand.ingredient_demand_weekly(usage, ingredients).write.mode("overwrite").parquet(
         posixpath.join(generation, "ref_ingredient_demand_weekly"))
     spark.createDataFrame([(generation,)], "generation string").write.mode("overwrite").json(
