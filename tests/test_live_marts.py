@@ -46,6 +46,16 @@ def test_refresh_equals_a_rebuild_and_counts_only_new_dates(spark, data_dir, bat
     assert all(r["old_avg"] == r["avg_demand"] for r in again) and len(again) == len(got)
 
 
+def test_lines_are_read_once_for_all_counts(spark, data_dir):
+    base = os.path.join(data_dir, "odd")
+    staged = marts.staged(spark, base).where("date < '2024-01-20'").cache()
+    menu = live_marts.Menu(marts.item_dimension(spark, base), read_table(spark, base, "recipe_lines"), read_table(spark, base, "ingredients"))
+    seen = spark.sparkContext.accumulator(0)
+    noted = F.udf(lambda site: seen.add(1) or site, "long")
+    live_marts.start_demand_marts(staged.withColumn("site_id", noted("site_id")), menu)
+    assert seen.value == staged.count() > 0
+
+
 def test_rebuilt_demand_equals_demand_from_the_lines(spark, data_dir):
     base = os.path.join(data_dir, "odd")
     ingest.rebuild_marts(spark, base).collect()

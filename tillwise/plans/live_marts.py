@@ -1,7 +1,7 @@
 """Staffing and ingredient demand that is kept up to date as sales lines arrive.
 
 Both marts summarise counts per date: distinct bills per slot, and units sold per item. These
-counts are stored, partitioned by date. When lines arrive, only their dates are counted again,
+counts are taken in one pass over the lines and stored in one table, partitioned by date. When lines arrive, only their dates are counted again,
 from all lines of those dates, so late and repeated lines count right and a run that was
 stopped can simply run again. The marts follow from the counts, without reading other lines.
 """
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillwise.operators import demand
 from tillwise.sources.storage import materialize, table_location, write_table
 
-COUNTS = {"live_slot_bills": demand.bills_per_slot, "live_item_units": demand.daily_item_sales}
+COUNTS = ("live_daily_counts",)
 SLOT_MART, INGREDIENT_MART = "ref_demand_by_slot", "ref_ingredient_demand_weekly"
 KEYS = ("mart", "site_id", "day_of_week", "slot_start", "ingredient_id")
 
@@ -31,14 +31,14 @@ class Menu:
 
 
 def _write_counts(lines: DataFrame, mode: str) -> None:
-    for name, count in COUNTS.items():
-        (count(lines).hint("rebalance", "date").write.mode("overwrite").option("partitionOverwriteMode", mode)
-         .partitionBy("date").parquet(table_location(lines.sparkSession, name)))
+    (demand.daily_counts(lines).hint("rebalance", "date").write.mode("overwrite").option("partitionOverwriteMode", mode)
+     .partitionBy("date").parquet(table_location(lines.sparkSession, *COUNTS)))
 
 
 def _marts(lines: DataFrame, menu: Menu) -> dict[str, DataFrame]:
     """Both marts from the stored counts; ``lines`` only lends its session."""
-    bills, units = (lines.sparkSession.read.parquet(table_location(lines.sparkSession, name)) for name in COUNTS)
+    counts = lines.sparkSession.read.parquet(table_location(lines.sparkSession, *COUNTS))
+    bills, units = counts.where("bills IS NOT NULL"), counts.where("bills IS NULL")
     usage = demand.weekly_usage(demand.weekly_item_sales(units), menu.items, menu.recipes)
     return {SLOT_MART: demand.demand_of_slots(bills), INGREDIENT_MART: demand.ingredient_demand_weekly(usage, menu.ingredients)}
 
