@@ -4,12 +4,14 @@ import datetime as dt
 import os
 import random
 from collections import Counter
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from tillwise.operators import fact_ids, staging
 from tillwise.sources import raw_store
+from tillwise.sources.schemas import RAW_SALES
 from tillwise.sources.tables import read_table
 
 SCHEMA = ("site_id long, bill_number string, date date, transaction_time string, time_parse_failed boolean, item_desc string, "
@@ -59,6 +61,15 @@ def test_backfill_restores_a_full_load_and_touches_no_other_file(spark, data_dir
     assert raw_store.backfill(lines, path).count() == 0
 
 
+def test_backfill_tells_apart_in_which_column_a_value_is_missing(spark, tmp_path):
+    made_up = [(1, dt.date(2025, 1, 6), "B1", "TEA", None, 1, Decimal(2), None, Decimal(1), None, None),
+               (1, dt.date(2025, 1, 6), "B1", "TEA", None, 1, Decimal(2), Decimal(1), None, None, None)]
+    stored, export = (spark.createDataFrame([row], RAW_SALES) for row in made_up)
+    path = str(tmp_path / "raw")
+    raw_store.replace_raw(stored, path)
+    assert [tuple(r) for r in raw_store.backfill(export, path).collect()] == made_up[1:]
+
+
 def test_staged_lines_fit_the_fact(spark, data_dir):
     lines = staging.stage_transactions(read_table(spark, os.path.join(data_dir, "odd"), "pos_lines").limit(50))
     ids = fact_ids.first_ids(lines)

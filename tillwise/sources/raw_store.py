@@ -15,7 +15,7 @@ from __future__ import annotations
 import posixpath
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.operators.staging import money_to_decimal, normalise_text
@@ -101,24 +101,27 @@ def _add_load(fresh: DataFrame, raw_path: str, load_id: str) -> DataFrame:
     return appended
 
 
-def _checksums(rows: DataFrame) -> DataFrame:
-    """Per site and date, numbers that differ when the rows differ, however they are ordered."""
-    sums = [F.sum(F.xxhash64(F.lit(seed), *RAW_COLUMNS).cast("decimal(20,0)")).alias(f"sum_{seed}") for seed in (0, 1)]
-    return rows.groupBy("site_id", "date").agg(F.count(F.lit(1)).alias("lines"), *sums)
+LINE = ("hash_0", "hash_1")
+
+
+def _hashed(rows: DataFrame) -> DataFrame:
+    """Add two hashes that tell different rows apart; a hash passes over NULLs, so their places count as well."""
+    nulls = sum(F.col(c).isNull().cast("int") * (1 << i) for i, c in enumerate(RAW_COLUMNS))
+    return rows.withColumns({name: F.xxhash64(F.lit(seed), nulls, *RAW_COLUMNS) for seed, name in enumerate(LINE)})
 
 
 def backfill(cleaned: DataFrame, raw_path: str) -> DataFrame:
     """Add the rows of a complete export that the raw table lacks, each as often as it is missing.
 
-    Sites and dates with equal checksums are left alone. The rows of the others are compared
-    as bags, NULL equal to NULL. What is missing is written as a load of its own, so no stored
-    file changes, and a run that was stopped is finished by the next. Returns the added rows.
+    Rows are compared as bags, NULL equal to NULL, by 128 bits of hashes: the export is read once, and
+    of the stored rows only the hashes are shuffled. What is missing is written as a load of its own, so
+    no stored file changes, and a run that was stopped is finished by the next. Returns the added rows.
     """
-    spark = cleaned.sparkSession
-    stored = read_raw(spark, raw_path)
-    differ = _checksums(cleaned).subtract(_checksums(stored)).select("site_id", "date")
-    of_these = lambda rows: rows.join(differ, ["site_id", "date"], "left_semi").select(*RAW_COLUMNS)
-    return _add_load(of_these(cleaned).exceptAll(of_these(stored)), raw_path, f"backfill-{uuid.uuid4().hex}")
+    stored = _hashed(read_raw(cleaned.sparkSession, raw_path)).groupBy(*LINE).agg(F.count(F.lit(1)).alias("times_stored"))
+    copy = F.row_number().over(Window.partitionBy(*LINE).orderBy(LINE[0]))
+    missing = (_hashed(cleaned).withColumn("copy", copy).join(stored, [*LINE], "left")
+               .where(F.col("copy") > F.coalesce("times_stored", F.lit(0))))
+    return _add_load(missing, raw_path, f"backfill-{uuid.uuid4().hex}")
 
 
 def appended_per_site(appended: DataFrame) -> DataFrame:
