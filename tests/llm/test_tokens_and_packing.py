@@ -5,7 +5,7 @@ import random
 
 import numpy as np
 
-from tillwise.llm.chunk_table import encode_byte_bpe, piece_encoder
+from tillwise.llm.chunk_table import ByteEncoder, encode_byte_bpe, piece_encoder
 from tillwise.llm.packing import best_fit, empty_underfull, least_sequences, pack_sequences, token_pieces
 from tillwise.llm.pieces import encode_pieces
 from tillwise.llm.repair import compress, expand
@@ -36,6 +36,13 @@ def test_chunk_tables_equal_the_libraries(tokenizer_dir):
     assert unpack(encoder.encode(texts)) == encoder.model.encode(texts)
 
 
+def test_a_word_is_encoded_once_whatever_follows_it(tokenizer_dir):
+    encoder = ByteEncoder(os.path.join(tokenizer_dir, "byte_bpe_50k.json"))
+    texts = ["The sun, a sun.\nOne sun; no sun", "Any sun\nor sun!!"]
+    assert [np.frombuffer(p, "<u4").tolist() for p in encoder.encode(texts)] == ids_of(tokenizer_dir, texts)
+    assert [chunk for chunk in encoder.table.known if "sun" in chunk] == [" sun"]
+
+
 def test_pieces_decode_to_the_text(documents, tokenizer_dir):
     texts = odd_texts(60) + [None]
     path = os.path.join(tokenizer_dir, "piece_bpe_32k.model")

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 from collections.abc import Callable, Iterable
 from functools import lru_cache
 from itertools import compress, islice
@@ -36,14 +37,12 @@ class ChunkTable:
         known = self.known
         if len(known) > MAX_CHUNKS:
             known.clear()
-        unseen = [c for c in chunks if c not in known]
-        known.update(zip(unseen, self.encode_many(unseen)))
-        found = list(map(known.__getitem__, chunks))
-        if max(map(len, unseen), default=0) > MAX_KEPT_CHARS:
-            for chunk in unseen:
-                if len(chunk) > MAX_KEPT_CHARS:
-                    del known[chunk]
-        return found
+        found = list(map(known.get, chunks))
+        unseen = [c for c, ids in zip(chunks, found) if ids is None]
+        new = list(self.encode_many(unseen))
+        known.update((c, ids) for c, ids in zip(unseen, new) if len(c) <= MAX_KEPT_CHARS)
+        following = iter(new)
+        return [next(following) if ids is None else ids for ids in found]
 
     def encode(self, texts: list[list[str]]) -> list[bytes]:
         """The packed ids of each text, given as its list of chunks."""
@@ -58,6 +57,12 @@ def packed(ids: list[int]) -> bytes:
 
 ODD_SPACING = re.compile(r" (?:\s|(?<=\s ))")
 BETWEEN_WORDS = re.compile(r"(?<=\S)(?= \S)")
+# Letters of every Unicode version, so that all regex libraries agree on them.
+LETTERS = "A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ一-龥"
+# Byte-level models write each byte as a visible character: itself in Latin-1, or else one from 256 on.
+WRITTEN = np.arange(256, dtype="<u2")
+WRITTEN[[*range(33), *range(127, 161), 173]] = np.arange(256, 324)
+WRITTEN[ord("\n")] = ord("\n")  # stays between words
 
 
 def places(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -69,25 +74,30 @@ def places(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 class ByteEncoder:
     """A byte-level BPE file of the tokenizers library, applied without special tokens.
 
-    The library has a high cost per call, so unseen chunks go to it end to end. Each id
-    stands for a known number of bytes, which tells where a chunk's ids end. Marks after
-    a word are tokens of their own, so ``word,`` and ``word.`` share the ids of ``word``.
+    Marks after a word and single line breaks are tokens of their own, so ``word,``, ``word.``
+    and ``word`` share their ids. An unseen word of letters is never split before the merges, so it
+    goes to the library's model straight away, together with the others; each id stands for a
+    known number of bytes, which tells where a word's ids end. Other chunks take the library's whole way.
     Arrow finds the distinct chunks of many texts, and only those meet the table.
     """
 
-    TOGETHER = 500
-    MARKS_AFTER_WORD = r"([\pL\pN])([.,;:!?]+ )"
-    CUTS = [*range(32), *range(0xE000, 0x110000)]  # control characters, then private and rare ones
+    CUTS = [*range(10), *range(11, 32), *range(0xE000, 0x110000)]  # control characters, then private and rare ones
+    WORD = f"^ ?[{LETTERS}]+$"
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.merges = Tokenizer(self.tokenizer.model)
         size = self.tokenizer.get_vocab_size()
         self.bytes_of = np.array([len(self.tokenizer.id_to_token(i) or "") for i in range(size)])
-        for number, token in self.tokenizer.get_added_tokens_decoder().items():
-            self.bytes_of[number] = len(token.content.encode())
+        added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.words_hold_added = any(re.fullmatch(f"[ {LETTERS}]+", a) for a in added)
+        # An apostrophe may belong to the letters after it, as in "it's"; an added token stays whole.
+        marks = "".join(re.escape(c) for c in string.punctuation if c not in "'" + "".join(added))
+        self.mark_after_word = f"([{LETTERS}0-9])([{marks}])"
+        self.line_break = f"([{LETTERS}0-9{marks}])\n([{LETTERS}])"
         self.table = ChunkTable(self._encode_chunks)
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -96,7 +106,8 @@ class ByteEncoder:
             return []
         cut, start = islice((c for c in map(chr, self.CUTS) if not any(c in t for t in texts)), 2)
         marked = pa.array(["".join([start + cut + self._with_cuts(t, cut) + cut for t in texts])], pa.large_string())
-        marked = pc.replace_substring_regex(marked, self.MARKS_AFTER_WORD, rf"\1{cut}\2")
+        marked = pc.replace_substring_regex(marked, self.mark_after_word, rf"\1{cut}\2")
+        marked = pc.replace_substring_regex(marked, self.line_break, f"\\1{cut}\n{cut}\\2")
         chunks = pc.split_pattern(marked, cut).values.dictionary_encode()
         at = chunks.indices.to_numpy()  # 0 where a text starts
         distinct = chunks.dictionary.to_numpy(zero_copy_only=False).tolist()
@@ -114,22 +125,24 @@ class ByteEncoder:
         return text.replace(" ", cut + " ")
 
     def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
-        """The packed ids of distinct chunks; words behind a single space go to the library end to end."""
-        joins = np.array([" " + s.strip() == s != " " for s in chunks], bool)
-        spaced = list(compress(chunks, joins))
-        sizes = pc.binary_length(pa.array(spaced, pa.string())).to_numpy()
-        encode = lambda texts: [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        starts = range(0, len(spaced), self.TOGETHER)
-        found = []
-        for start, ids in zip(starts, encode(["".join(spaced[i:i + self.TOGETHER]) for i in starts])):
-            ends = np.searchsorted(np.cumsum(self.bytes_of[ids]), np.cumsum(sizes[start:start + self.TOGETHER])) + 1
-            data, edges = packed(ids), [0, *(4 * ends).tolist()]
-            found += map(data.__getitem__, map(slice, edges, edges[1:]))
+        """The packed ids of distinct chunks."""
+        is_word = pc.match_substring_regex(pa.array(chunks, pa.string()), self.WORD).to_numpy(zero_copy_only=False)
+        is_word &= not self.words_hold_added
+        others = list(compress(chunks, ~is_word))
         out = np.empty(len(chunks), object)
-        out[joins] = found
-        out[~joins] = list(map(packed, encode(list(compress(chunks, ~joins)))))
+        out[is_word] = self._encode_words(list(compress(chunks, is_word)))
+        out[~is_word] = [packed(e.ids) for e in self.tokenizer.encode_batch_fast(others, add_special_tokens=False)]
         return out.tolist()
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        if not words:
+            return []
+        written = WRITTEN[np.frombuffer("\n".join(words).encode(), np.uint8)].tobytes().decode("utf-16-le").split("\n")
+        ids = self.merges.encode_batch_fast([written], is_pretokenized=True, add_special_tokens=False)[0].ids
+        ends = np.searchsorted(np.cumsum(self.bytes_of[ids]), np.cumsum(list(map(len, written)))) + 1
+        data, edges = packed(ids), [0, *(4 * ends).tolist()]
+        return list(map(data.__getitem__, map(slice, edges, edges[1:])))
+
 
 @lru_cache(maxsize=4)
 def byte_bpe(path: str) -> ByteEncoder:
