@@ -40,7 +40,9 @@ class ChunkTable:
         found = list(map(known.get, chunks))
         unseen = [c for c, ids in zip(chunks, found) if ids is None]
         new = list(self.encode_many(unseen))
-        known.update((c, ids) for c, ids in zip(unseen, new) if len(c) <= MAX_KEPT_CHARS)
+        known.update(zip(unseen, new))
+        for chunk in [c for c in unseen if len(c) > MAX_KEPT_CHARS]:
+            del known[chunk]
         following = iter(new)
         return [next(following) if ids is None else ids for ids in found]
 
@@ -65,12 +67,6 @@ WRITTEN[[*range(33), *range(127, 161), 173]] = np.arange(256, 324)
 WRITTEN[ord("\n")] = ord("\n")  # stays between words
 
 
-def places(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Positions of all runs given by their start and length, one run after the other."""
-    before = np.cumsum(lengths) - lengths
-    return np.repeat(starts - before, lengths) + np.arange(int(lengths.sum()))
-
-
 class ByteEncoder:
     """A byte-level BPE file of the tokenizers library, applied without special tokens.
 
@@ -112,11 +108,11 @@ class ByteEncoder:
         at = chunks.indices.to_numpy()  # 0 where a text starts
         distinct = chunks.dictionary.to_numpy(zero_copy_only=False).tolist()
         ids = [b"", *self.table.ids(distinct[1:])]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        found = np.frombuffer(b"".join(ids), "<u4")[places((np.cumsum(sizes) - sizes)[at], sizes[at])]
-        edges = [*(4 * np.cumsum(sizes[at])[at == 0]).tolist(), 4 * len(found)]
-        data = found.tobytes()
-        return [data[a:b] for a, b in zip(edges, edges[1:])]
+        found = pa.array(ids, pa.large_binary()).take(chunks.indices)
+        _, ends, data = found.buffers()
+        ends = np.frombuffer(ends, np.int64, len(found) + 1)
+        edges = [*ends[:-1][at == 0].tolist(), int(ends[-1])]
+        return [data[a:b].to_pybytes() for a, b in zip(edges, edges[1:])]
 
     def _with_cuts(self, text: str, cut: str) -> str:
         """``text`` with ``cut`` between its chunks."""

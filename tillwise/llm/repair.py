@@ -16,9 +16,9 @@ import numpy as np
 LEAST_COUNT = 8
 STEP_DOWN = 4     # a pass takes pairs down to this part of the highest count
 LEAST_GAIN = 100  # stop when a pass shortens the shard by less than 1 / LEAST_GAIN
-SLOT_BITS = 20
+SLOT_BITS = 18    # the counts fit into a core's cache
 FIRST_RULE = 1 << 30  # ids are below, nonterminals from here on
-APART = np.uint64(2**64 - 1)  # stands for neighbours of different documents
+APART = 1 << SLOT_BITS  # slot of neighbours in different documents
 
 
 @dataclass
@@ -27,29 +27,34 @@ class Grammar:
     lengths: np.ndarray  # uint32: ids each rule expands to
 
 
-def frequent_pairs(pairs: np.ndarray, below: int) -> tuple[np.ndarray, np.ndarray, int]:
+def slots_of(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    mixed = left * np.uint32(0x9E3779B1) + right * np.uint32(0x85EBCA77)
+    return (mixed >> np.uint32(32 - SLOT_BITS)).astype(np.int64)
+
+
+def frequent_pairs(symbols: np.ndarray, last: np.ndarray, below: int) -> tuple[np.ndarray, np.ndarray, int]:
     """Positions where a frequent pair starts, the pair's number at each, and the least count taken.
 
     ``below`` is the least count of the pass before: this pass goes further down. Pairs are
     counted in slots first, and only those in well-filled slots are sorted and counted one by
     one. Two frequent pairs that share a slot wait for each other's pass.
     """
-    slot = lambda keys: ((keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)).view(np.int64)
-    slots = slot(pairs)
-    filled = np.bincount(slots, minlength=1 << SLOT_BITS)
-    filled[slot(np.array([APART]))] -= np.count_nonzero(pairs == APART)
+    slots = slots_of(symbols[:-1], symbols[1:])
+    slots[last[:-1]] = APART
+    filled = np.bincount(slots, minlength=APART + 1)
+    filled[APART] = 0
     least = max(LEAST_COUNT, min(int(filled.max()), below) // STEP_DOWN)
     at = np.flatnonzero((filled >= least)[slots])
-    ordered = np.sort(pairs[at])
+    slots, pairs = slots[at], (symbols[at].astype(np.uint64) << np.uint64(32)) | symbols[at + 1]
+    ordered = np.sort(pairs)
     start = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1]))) if len(at) else at
-    counts = np.diff(np.append(start, len(ordered)))
-    frequent = ordered[start[counts >= least]]
-    frequent = frequent[frequent != APART]
-    number = np.zeros(1 << SLOT_BITS, np.int32)
-    number[slot(frequent)] = np.arange(1, len(frequent) + 1)
-    which = number[slots[at]] - 1
+    common = np.diff(np.append(start, len(ordered))) >= least
+    frequent = ordered[start[common]]
+    number = np.zeros(APART, np.int32)
+    number[slots_of((frequent >> np.uint64(32)).astype(np.uint32), frequent.astype(np.uint32))] = np.arange(1, len(frequent) + 1)
+    which = number[slots] - 1
     same = which >= 0
-    same[same] = frequent[which[same]] == pairs[at[same]]
+    same[same] = frequent[which[same]] == pairs[same]
     return at[same], which[same], least
 
 
@@ -68,9 +73,7 @@ def compress(ids: np.ndarray, lengths: np.ndarray) -> tuple[Grammar, np.ndarray,
     last[np.cumsum(lengths)[filled] - 1] = True
     rules, expanded, made, least = [np.zeros((0, 2), np.uint32)], np.zeros(0, np.uint32), 0, len(ids)
     while len(symbols) > 1:
-        pairs = (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:]
-        pairs[last[:-1]] = APART
-        at, which, least = frequent_pairs(pairs, least)
+        at, which, least = frequent_pairs(symbols, last, least)
         if len(at) * LEAST_GAIN < len(symbols):
             if least == LEAST_COUNT:
                 break
@@ -78,14 +81,15 @@ def compress(ids: np.ndarray, lengths: np.ndarray) -> tuple[Grammar, np.ndarray,
                 continue
         chosen = apart(at)
         at, which = at[chosen], which[chosen]
-        used, which = np.unique(which, return_inverse=True)
-        pair = np.zeros((len(used), 2), np.uint32)
+        used = np.bincount(which) > 0  # the choice may leave a pair without a place
+        which = (np.cumsum(used) - 1)[which]
+        pair = np.zeros((np.count_nonzero(used), 2), np.uint32)
         pair[which, 0], pair[which, 1] = symbols[at], symbols[at + 1]
         rules.append(pair)
         expanded = np.concatenate((expanded, symbol_sizes(expanded, pair.reshape(-1)).reshape(-1, 2).sum(1, dtype=np.uint32)))
         symbols[at] = FIRST_RULE + made + which
         last[at] = last[at + 1]
-        made += len(used)
+        made += len(pair)
         kept = np.ones(len(symbols), bool)
         kept[at + 1] = False
         symbols, last = symbols[kept], last[kept]
